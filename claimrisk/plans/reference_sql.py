@@ -275,3 +275,20 @@ CLAIM_COUNT_DISTRIBUTION_SQL = (
     f"ELSE floor(log2(claims)) + 1 END AS INTEGER) AS bucket, count(*) AS providers, "
     f"avg(claims) AS mean_claims FROM (SELECT PotentialFraud, IP_Claim_Count + OP_Claim_Count "
     f"AS claims FROM (SELECT DISTINCT * FROM ({BUILD_TRAINING_MATRIX_SQL}))) GROUP BY 1, 2")
+
+# ---------------------------------------------------------------- streaming
+
+_BOTH_CLAIMS = " UNION ALL ".join(
+    f"SELECT '{kind}' AS claim_type, {_nt('Provider')} AS Provider, {_nt('ClaimID')} AS ClaimID, "
+    f"{_nan('InscClaimAmtReimbursed')} AS amount, {_date('ClaimStartDt')} AS day FROM {t}"
+    for kind, t in (("inpatient", "inpatient_claims"), ("outpatient", "outpatient_claims")))
+
+PROVIDER_CLAIM_TOTALS_SQL = (
+    f"SELECT Provider, count(*) AS claim_rows, count(DISTINCT ClaimID) AS distinct_claims, "
+    f"count(*) FILTER (WHERE claim_type = 'inpatient') AS inpatient_rows, "
+    f"COALESCE(sum(amount), 0.0) AS total_reimbursed FROM ({_BOTH_CLAIMS}) "
+    f"WHERE Provider IS NOT NULL GROUP BY Provider")
+
+DAILY_CLAIM_VOLUME_SQL = (
+    f"SELECT claim_type, day, count(*) AS claims, COALESCE(sum(amount), 0.0) AS total_reimbursed "
+    f"FROM ({_BOTH_CLAIMS}) WHERE day IS NOT NULL GROUP BY claim_type, day")

@@ -34,10 +34,21 @@ def _aggregate(feature: Feature) -> Column:
 
 
 def claims_by_provider(clean: DataFrame, block: str) -> DataFrame:
-    """Claim features of every non-null provider in a cleaned claims table."""
+    """Claim features of every non-null provider in a cleaned claims table.
+
+    Distinct counts and means form one hash aggregate; the modes, whose
+    per-group value counters are objects, form another. Mixing them would
+    put the mode counters on every row that the distinct-count rewrite
+    expands, several times the claim rows.
+    """
     feats = block_features(block)
-    return (clean.where(F.col(KEY).isNotNull())
-            .groupBy(KEY).agg(*[_aggregate(f) for f in feats]))
+    rows = clean.where(F.col(KEY).isNotNull())
+    plain = [f for f in feats if f.agg != "mode"]
+    modes = [f for f in feats if f.agg == "mode"]
+    out = rows.groupBy(KEY).agg(*[_aggregate(f) for f in plain])
+    if modes:
+        out = out.join(rows.groupBy(KEY).agg(*[_aggregate(f) for f in modes]), KEY, "inner")
+    return out.select(KEY, *[f.name for f in feats])
 
 
 def _distinct_master(master: DataFrame) -> DataFrame:
@@ -108,10 +119,31 @@ def assemble_matrix(master: DataFrame, ip_block: DataFrame, op_block: DataFrame,
 def feature_matrix(master: DataFrame, clean_ip: DataFrame, clean_op: DataFrame,
                    clean_benf: DataFrame) -> DataFrame:
     """The whole preparation as one lazy plan from four cleaned inputs."""
+    return matrix_from_provider_features(
+        master, provider_features(clean_ip, clean_op, clean_benf))
+
+
+def provider_features(clean_ip: DataFrame, clean_op: DataFrame,
+                      clean_benf: DataFrame) -> DataFrame:
+    """All 34 features of every provider seen on any claim, master or not.
+
+    This is the expensive part of the preparation: it scans the claims once
+    and does not depend on which master is scored, so training and scoring
+    matrices can share it. Counts of a provider without claims of one type
+    stay null here and become 0 when a matrix is assembled.
+    """
     pairs = provider_patient_pairs(clean_ip, clean_op)
-    return assemble_matrix(
-        master,
-        inpatient_features(master, clean_ip),
-        outpatient_features(master, clean_op),
-        beneficiary_features(pairs, clean_benf),
-    )
+    ip = claims_by_provider(clean_ip, "inpatient")
+    op = claims_by_provider(clean_op, "outpatient")
+    benf = beneficiary_features(pairs, clean_benf)
+    out = ip.join(op, KEY, "full_outer").join(benf, KEY, "full_outer")
+    return out.select(KEY, *[f.name for f in FEATURES])
+
+
+def matrix_from_provider_features(master: DataFrame, per_provider: DataFrame) -> DataFrame:
+    """One row per master row (repeats kept): master columns then the 34 features, nulls as 0."""
+    master_cols = [c for c in (KEY, LABEL) if c in master.columns]
+    out = master.select(*master_cols).join(per_provider, KEY, "left")
+    fills = {f.name: F.coalesce(F.col(f.name), F.lit(0).cast(feature_type(f)))
+             for f in FEATURES}
+    return out.withColumns(fills).select(*master_cols, *[f.name for f in FEATURES])

@@ -94,10 +94,10 @@ def beneficiary_provider_features(spark: SparkSession, source_dir: str) -> DataF
 # ------------------------------------------------------------------ matrices
 
 
-def _matrix_plan(spark: SparkSession, source_dir: str, master: DataFrame,
-                 observations: dict[str, Observation] | None = None,
-                 nrows: int | None = None) -> DataFrame:
-    """The feature matrix for ``master`` as one lazy plan over the inputs."""
+def _clean_inputs(spark: SparkSession, source_dir: str,
+                  observations: dict[str, Observation] | None = None,
+                  nrows: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cleaned inpatient, outpatient and beneficiary tables, validated once."""
     for name in ("beneficiaries", "inpatient_claims", "outpatient_claims"):
         T.read_input(spark, source_dir, name)  # names missing columns, refuses empty input
     ip_raw = T.conform(T.read_raw(spark, source_dir, "inpatient_claims"),
@@ -109,27 +109,46 @@ def _matrix_plan(spark: SparkSession, source_dir: str, master: DataFrame,
     if nrows is not None:
         ip_raw, op_raw, benf_raw = (first_rows(d, nrows) for d in (ip_raw, op_raw, benf_raw))
     obs = observations or {}
-    ip = C.clean_inpatient(ip_raw, obs.get("inpatient_claims"))
-    op = C.clean_outpatient(op_raw, obs.get("outpatient_claims"))
-    benf = C.clean_beneficiaries(benf_raw, "keep")
-    return FT.feature_matrix(master, ip, op, benf)
+    return (C.clean_inpatient(ip_raw, obs.get("inpatient_claims")),
+            C.clean_outpatient(op_raw, obs.get("outpatient_claims")),
+            C.clean_beneficiaries(benf_raw, "keep"))
 
 
-def _write_matrix(spark: SparkSession, source_dir: str, master: DataFrame, name: str) -> DataFrame:
-    path = f"{T.dataset_dir(spark, source_dir)}/{name}"
-    obs = {"inpatient_claims": Observation("inpatient_dates"),
-           "outpatient_claims": Observation("outpatient_dates")}
+def _matrix_plan(spark: SparkSession, source_dir: str, master: DataFrame,
+                 observations: dict[str, Observation] | None = None,
+                 nrows: int | None = None) -> DataFrame:
+    """The feature matrix for ``master`` as one lazy plan over the inputs."""
+    return FT.feature_matrix(master, *_clean_inputs(spark, source_dir, observations, nrows))
 
-    def build() -> DataFrame:
-        return _matrix_plan(spark, source_dir, master, obs)
 
-    T.forget_materialized(spark, path)
-    out = T.materialize(spark, path, build)
+def provider_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Features of every provider seen on any claim, written once per application.
+
+    Both matrices are joins of their master against this table, so the
+    claims are scanned and aggregated once for training and scoring together.
+    Unparseable date values met on the way are counted and logged.
+    """
+    path = f"{T.dataset_dir(spark, source_dir)}/provider_features"
+    key = (spark.sparkContext.applicationId, path)
+    if key in T._MATERIALIZED:
+        return spark.read.parquet(path)
+    obs = {"inpatient_claims": Observation("inpatient_dates"),
+           "outpatient_claims": Observation("outpatient_dates")}
+    out = T.materialize(spark, path, lambda: FT.provider_features(
+        *_clean_inputs(spark, source_dir, obs)))
     for table, o in obs.items():
         C.log_date_failures(o, table)
     return out
 
 
+def _write_matrix(spark: SparkSession, source_dir: str, master: DataFrame, name: str) -> DataFrame:
+    path = f"{T.dataset_dir(spark, source_dir)}/{name}"
+    per_provider = provider_features(spark, source_dir)
+    T.forget_materialized(spark, path)
+    return T.materialize(
+        spark, path, lambda: FT.matrix_from_provider_features(master, per_provider))
+
+
 def training_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """The written training matrix, built once per application."""
     path = f"{T.dataset_dir(spark, source_dir)}/training_matrix"
@@ -176,6 +195,7 @@ def feature_matrix_on_row_limit(spark: SparkSession, source_dir: str,
     return _matrix_plan(spark, source_dir, master, nrows=nrows)
 
 
+
 MATRIX_COLUMNS: tuple[tuple[str, str], ...] = (
     ((KEY, "string"), (LABEL, "int")) + tuple((f.name, feature_type(f)) for f in FEATURES))
 

@@ -79,11 +79,22 @@ def require_nonempty(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+_VALIDATED: set[tuple[str, str]] = set()
+
+
 def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A raw input bound to its declared types by name; fails when empty."""
+    """A raw input bound to its declared types by name; fails when empty.
+
+    The emptiness check and the missing-column warning run once per input
+    and application.
+    """
     df = conform(read_raw(spark, source_dir, name), EXPECTED_COLUMNS[name])
-    warn_missing_columns(df, name)
-    return require_nonempty(df, name)
+    key = (spark.sparkContext.applicationId, table_path(source_dir, name))
+    if key not in _VALIDATED:
+        warn_missing_columns(df, name)
+        require_nonempty(df, name)
+        _VALIDATED.add(key)
+    return df
 
 
 # --------------------------------------------------------------------------- CSV

@@ -141,6 +141,19 @@ def provider_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def provider_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All 34 features of every provider seen on any claim, in or out of a master.
+
+    Useful to look at providers that no master lists yet (claims of unknown
+    providers are a fraud signal of their own); missing counts are 0 as in
+    the matrices.
+    """
+    per_provider = provider_features(spark, source_dir)
+    fills = {f.name: F.coalesce(F.col(f.name), F.lit(0).cast(feature_type(f)))
+             for f in FEATURES}
+    return per_provider.withColumns(fills)
+
+
 def _write_matrix(spark: SparkSession, source_dir: str, master: DataFrame, name: str) -> DataFrame:
     path = f"{T.dataset_dir(spark, source_dir)}/{name}"
     per_provider = provider_features(spark, source_dir)

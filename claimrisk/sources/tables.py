@@ -147,11 +147,17 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def dataset_dir(spark: SparkSession, source_dir: str) -> str:
-    """Per-dataset folder inside the work folder, stable for the same inputs."""
+    """Per-dataset folder inside the work folder, stable for the same inputs.
+
+    The package version is part of the name, so checkpoints and tables written
+    by an earlier version of the cleaning rules are never resumed by this one.
+    """
+    from claimrisk import __version__
+
     norm = os.path.normpath(source_dir)
     tag = hashlib.md5(norm.encode()).hexdigest()[:10]
     base = os.path.basename(norm) or "data"
-    return f"{work_dir(spark)}/{base}-{tag}"
+    return f"{work_dir(spark)}/{base}-{tag}-v{__version__}"
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -30,6 +30,7 @@ from claimrisk.sources import tables as T
 
 CLAIM_TABLES = {"inpatient": "inpatient_claims", "outpatient": "outpatient_claims"}
 DEFAULT_LATENESS = "366 days"
+CLAIM_BUCKETS = 64
 
 
 # ------------------------------------------------------------------ sources
@@ -204,9 +205,10 @@ def incremental_feature_matrix_upsert(spark: SparkSession, source_dir: str) -> D
     """Keep the training matrix current as claims arrive, replacing touched providers.
 
     Each batch appends its clean claims to per-type claim tables (one folder
-    per batch, replaced on retry), then recomputes the full feature rows of
-    only the providers that batch touched, from all claims received so far,
-    and upserts them by Provider.
+    per batch, replaced on retry, partitioned by a hash bucket of Provider),
+    then recomputes the full feature rows of only the providers that batch
+    touched, from all claims received so far in their buckets, and upserts
+    them by Provider.
     """
     out, ckpt = _stream_dir(spark, source_dir, "feature_matrix")
     master = (C.encode_fraud_label(C.load_providers(T.read_input(spark, source_dir, "providers")))
@@ -231,12 +233,19 @@ def incremental_feature_matrix_upsert(spark: SparkSession, source_dir: str) -> D
                          allowMissingColumns=True))
     schemas = {"inpatient": ip_schema, "outpatient": op_schema}
 
+    def bucket(c) -> F.Column:
+        return F.pmod(F.xxhash64(c), F.lit(CLAIM_BUCKETS)).cast("int")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         for kind, schema in schemas.items():
-            rows = batch.where(F.col("_kind") == kind).select(*schema.fieldNames())
-            rows.write.mode("overwrite").parquet(f"{acc[kind]}/batch_id={batch_id}")
+            rows = (batch.where(F.col("_kind") == kind).select(*schema.fieldNames())
+                    .withColumn("bucket", bucket(F.col(KEY))))
+            (rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{acc[kind]}/batch_id={batch_id}"))
         parsed_keys = batch.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+        # At most CLAIM_BUCKETS numbers: which provider buckets this batch touched.
+        touched_buckets = [r[0] for r in parsed_keys.select(bucket(F.col(KEY))).distinct().collect()]
         touched = master.join(parsed_keys, KEY, "left_semi")
 
         def upto(kind: str, schema) -> DataFrame:
@@ -244,7 +253,10 @@ def incremental_feature_matrix_upsert(spark: SparkSession, source_dir: str) -> D
                 claims = spark.read.parquet(acc[kind])
             except Exception:
                 return spark.createDataFrame([], schema)
-            return (claims.where(F.col("batch_id") <= batch_id).drop("batch_id")
+            # Partition pruning on batch and bucket reads only the touched buckets.
+            return (claims.where((F.col("batch_id") <= batch_id)
+                                 & F.col("bucket").isin(touched_buckets))
+                    .drop("batch_id", "bucket")
                     .join(parsed_keys, KEY, "left_semi"))
 
         ip, op = upto("inpatient", ip_schema), upto("outpatient", op_schema)

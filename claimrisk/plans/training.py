@@ -279,3 +279,69 @@ def explain_test_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         f"{dest}_base")
     log.info("attribution base value (log-odds): %.6f", base)
     return spark.read.parquet(dest)
+
+
+# ------------------------------------------------------ model explanations
+
+
+def _explained(spark: SparkSession, source_dir: str) -> tuple[DataFrame, float]:
+    table = explain_test_scores(spark, source_dir)
+    base_path = f"{_dir(spark, source_dir)}/explanations_base"
+    base = spark.read.parquet(base_path).head()["base_value"]
+    return table, float(base)
+
+
+def model_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean absolute attribution per feature of the deployed model on test providers; top 15."""
+    table, _ = _explained(spark, source_dir)
+    return X.importance(table, FEATURE_NAMES, 15)
+
+
+def model_top_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each feature is the deployed model's top reason across test providers."""
+    table, _ = _explained(spark, source_dir)
+    return X.reason_counts(table.select(KEY, "top_reason"))
+
+
+def model_score_waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per test provider: the nine largest attributions from the base log-odds, then the rest."""
+    table, base = _explained(spark, source_dir)
+    return X.waterfall(table, FEATURE_NAMES, base, top=9)
+
+
+# ------------------------------------------------------------ row counts
+
+
+def split_class_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and share per fraud class within each split."""
+    split = split_matrix(spark, source_dir)
+    counts = split.groupBy("split", F.col(LABEL).alias("label")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    totals = counts.groupBy("split").agg(F.sum("rows").alias("_all"))
+    # Two splits × two classes: small tables on both sides.
+    return (counts.join(F.broadcast(totals), "split")
+            .select("split", "label", "rows", (F.col("rows") / F.col("_all")).alias("share"))
+            .orderBy("split", F.desc("rows")))
+
+
+def training_set_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows at each preparation step: master, matrix, distinct, labelled, splits, kept."""
+    master = T.read_raw(spark, source_dir, "providers")
+    matrix = P.training_matrix(spark, source_dir)
+    split = split_matrix(spark, source_dir)
+    kept = remove_training_outliers(spark, source_dir)
+    steps = [
+        ("master", master.agg(F.count(F.lit(1)).alias("rows"))),
+        ("matrix", matrix.agg(F.count(F.lit(1)).alias("rows"))),
+        ("matrix_distinct", matrix.distinct().agg(F.count(F.lit(1)).alias("rows"))),
+        ("labelled", split.agg(F.count(F.lit(1)).alias("rows"))),
+        ("train", split.where(F.col("split") == "train").agg(F.count(F.lit(1)).alias("rows"))),
+        ("test", split.where(F.col("split") == "test").agg(F.count(F.lit(1)).alias("rows"))),
+        ("train_after_outliers", kept.agg(F.count(F.lit(1)).alias("rows"))),
+    ]
+    out = None
+    for i, (name, df) in enumerate(steps):
+        part = df.select(F.lit(i + 1).alias("step"), F.lit(name).alias("stage"), "rows",
+                         F.lit(len(FEATURE_NAMES)).alias("features"))
+        out = part if out is None else out.unionByName(part)
+    return out

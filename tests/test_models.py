@@ -148,3 +148,17 @@ def test_deployed_model_report_and_save(spark, sf001):
               for r in TR.train_weighted_boosted_model(spark, sf001).collect()}
     assert 0 <= report[("weighted_boosted", "test", "accuracy")] <= 1
     assert os.path.isdir(TR.weighted_model_dir(spark, sf001))
+
+
+def test_deployed_waterfall_ends_at_log_odds(spark, sf001):
+    from claimrisk.plans import training as TR
+    probs = {r.Provider: r.predicted_fraud_prob
+             for r in TR.explain_test_scores(spark, sf001).collect()}
+    last = {r.Provider: r.running_total
+            for r in TR.model_score_waterfall(spark, sf001).where("step = 10").collect()}
+    assert set(last) == set(probs) and probs
+    for provider, p in probs.items():
+        assert last[provider] == pytest.approx(math.log(p / (1 - p)), abs=1e-6)
+    shapes = {r.stage: r.rows for r in TR.training_set_shapes(spark, sf001).collect()}
+    assert shapes["train"] + shapes["test"] == shapes["labelled"]
+    assert shapes["train_after_outliers"] < shapes["train"]

@@ -117,6 +117,7 @@ def read_csv(spark: SparkSession, path: str, columns: Iterable[tuple[str, str]])
     columns = list(columns)
     raw = (spark.read.option("header", True).option("escape", '"')
            .option("inferSchema", False).option("mode", "FAILFAST")
+           .option("multiLine", True)
            .csv(path))
     missing = [c for c, _ in columns if c not in raw.columns]
     if missing:

@@ -29,7 +29,6 @@ from claimrisk.schema import EXPECTED_COLUMNS, FEATURES, KEY, LABEL
 from claimrisk.sources import tables as T
 
 CLAIM_TABLES = {"inpatient": "inpatient_claims", "outpatient": "outpatient_claims"}
-DEFAULT_LATENESS = "366 days"
 CLAIM_BUCKETS = 64
 
 
@@ -177,18 +176,23 @@ def stream_provider_claim_totals(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def stream_daily_claim_volume(spark: SparkSession, source_dir: str,
-                              lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                              lateness: str | None = None) -> DataFrame:
     """Claims and amounts per claim start day and type, late arrivals included.
 
-    The watermark bounds the per-day state: a day's totals stay open for
-    ``lateness`` after the latest claim day seen, then their state is dropped.
+    The state holds one row per (claim type, day), so it grows with the
+    calendar span, not with the claims: every late claim can count, however
+    late. ``lateness`` (for example ``"300 days"``) adds a watermark that
+    closes days that much older than the latest day seen, for feeds whose
+    span is open-ended; a single far-future date then closes every day
+    before it, so it is off by default.
     """
     out, ckpt = _stream_dir(spark, source_dir, "daily_volume")
     claims = (_both_claims(spark, source_dir)
               .withColumn("day", iso_date("ClaimStartDt"))
               .where(F.col("day").isNotNull())
-              .withColumn("event_time", F.col("day").cast("timestamp"))
-              .withWatermark("event_time", lateness))
+              .withColumn("event_time", F.col("day").cast("timestamp")))
+    if lateness:
+        claims = claims.withWatermark("event_time", lateness)
     daily = claims.groupBy("claim_type", "event_time").agg(
         F.count(F.lit(1)).alias("claims"), F.sum("amount").alias("total_reimbursed"))
     log = UpdateLog(out, ["claim_type", "day"])

@@ -187,7 +187,7 @@ def test_top_reason_ignores_sign(spark):
 
 
 def test_csv_round_trip_binds_by_name(spark, tmp_path):
-    df = spark.createDataFrame([("a,\"b\"", 1, 0.1 + 0.2), (None, None, None)],
+    df = spark.createDataFrame([("a,\"b\"\nc", 1, 0.1 + 0.2), (None, None, None)],
                                "Provider string, PotentialFraud int, x double")
     path = str(tmp_path / "out")
     T.write_csv(df.select("x", "PotentialFraud", "Provider"), path)

@@ -5,6 +5,7 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from claimrisk.plans import preparation as P
 from claimrisk.plans import reference_sql as R
@@ -48,8 +49,9 @@ def test_restart_neither_loses_nor_repeats(spark, sf001):
     same_rows(out, src, R.CLEAN_OUTPATIENT_CLAIMS_SQL)
 
 
-def test_provider_totals_and_daily_volume(spark, sf001):
-    src = _staged_copy(sf001, 3)
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_provider_totals_and_daily_volume(spark, request, scale):
+    src = _staged_copy(request.getfixturevalue(scale), 3)
     same_rows(S.stream_provider_claim_totals(spark, src), src, R.PROVIDER_CLAIM_TOTALS_SQL)
     same_rows(S.stream_daily_claim_volume(spark, src), src, R.DAILY_CLAIM_VOLUME_SQL)
 

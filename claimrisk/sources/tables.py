@@ -21,18 +21,34 @@ from claimrisk.schema import EXPECTED_COLUMNS
 log = logging.getLogger("claimrisk")
 
 WORK_DIR_CONF = "claimrisk.work.dir"
+INPUT_FORMAT_CONF = "claimrisk.input.format"
 
 
 class EmptyInputError(ValueError):
     """Raised when an input table has no rows."""
 
 
-def table_path(source_dir: str, name: str) -> str:
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
+def input_format(spark: SparkSession) -> str:
+    """``parquet`` (default) or ``csv``, from the ``claimrisk.input.format`` setting."""
+    fmt = (spark.conf.get(INPUT_FORMAT_CONF, None) or "parquet").lower()
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unsupported input format: {fmt}")
+    return fmt
+
+
+def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """An input table exactly as stored."""
+    """An input table exactly as stored.
+
+    Parquet by default. With ``claimrisk.input.format=csv`` the table is
+    ``<name>.csv`` (a file or a folder of files) with a header row; every
+    cell is read as text and the declared columns are cast by header name.
+    """
+    if input_format(spark) == "csv":
+        return read_csv_table(spark, table_path(source_dir, name, "csv"), EXPECTED_COLUMNS[name])
     return spark.read.parquet(table_path(source_dir, name))
 
 
@@ -89,7 +105,7 @@ def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     and application.
     """
     df = conform(read_raw(spark, source_dir, name), EXPECTED_COLUMNS[name])
-    key = (spark.sparkContext.applicationId, table_path(source_dir, name))
+    key = (spark.sparkContext.applicationId, table_path(source_dir, name, input_format(spark)))
     if key not in _VALIDATED:
         warn_missing_columns(df, name)
         require_nonempty(df, name)
@@ -101,9 +117,14 @@ def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV, replacing earlier output; quotes protect commas and quotes."""
+    """Headed CSV, replacing earlier output; quotes protect commas and quotes.
+
+    Surrounding white space is kept: ids such as ``PRV123 `` differ from
+    ``PRV123`` and must survive the round trip.
+    """
     (df.write.mode("overwrite")
      .option("header", True).option("escape", '"').option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", None).option("emptyValue", '""')
      .csv(path))
 
@@ -118,6 +139,7 @@ def read_csv(spark: SparkSession, path: str, columns: Iterable[tuple[str, str]])
     raw = (spark.read.option("header", True).option("escape", '"')
            .option("inferSchema", False).option("mode", "FAILFAST")
            .option("multiLine", True)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     missing = [c for c, _ in columns if c not in raw.columns]
     if missing:
@@ -126,6 +148,20 @@ def read_csv(spark: SparkSession, path: str, columns: Iterable[tuple[str, str]])
         *[F.col(c).cast(t).alias(c) for c, t in columns])
 
 
+def read_csv_table(spark: SparkSession, path: str,
+                   columns: Iterable[tuple[str, str]]) -> DataFrame:
+    """A headed CSV input: all cells as text, declared columns cast by header name.
+
+    Columns the file lacks are left out (the loaders name them); columns it
+    has beyond the declared ones pass through as text.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"')
+           .option("inferSchema", False).option("multiLine", True)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(path))
+    return conform(raw, columns)
+
+
 # ------------------------------------------------------------------ work folder
 
 

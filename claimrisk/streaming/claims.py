@@ -49,14 +49,20 @@ def claims_stream(spark: SparkSession, source_dir: str, table: str,
     ``source_dir/<table>.parquet`` may be one file or a folder of files; new
     files in that folder arrive as new micro-batches.
     """
-    path = T.table_path(source_dir, table)
-    schema = spark.read.parquet(path).schema
-    reader = (spark.readStream.format("parquet").schema(schema)
-              .option("maxFilesPerTrigger", files_per_batch))
+    fmt = T.input_format(spark)
+    path = T.table_path(source_dir, table, fmt)
+    reader = spark.readStream.format(fmt).option("maxFilesPerTrigger", files_per_batch)
+    if fmt == "csv":
+        header = spark.read.option("header", True).csv(path).columns
+        schema = ", ".join(f"`{c}` string" for c in header)
+        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
+    else:
+        schema = spark.read.parquet(path).schema
+    reader = reader.schema(schema)
     if _is_dir(spark, path):
         raw = reader.load(path)
     else:
-        raw = reader.option("pathGlobFilter", f"{table}.parquet").load(source_dir.rstrip("/"))
+        raw = reader.option("pathGlobFilter", f"{table}.{fmt}").load(source_dir.rstrip("/"))
     return T.conform(raw, EXPECTED_COLUMNS[table])
 
 

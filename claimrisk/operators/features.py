@@ -33,21 +33,42 @@ def _aggregate(feature: Feature) -> Column:
     return expr.cast(feature_type(feature)).alias(feature.name)
 
 
-def claims_by_provider(clean: DataFrame, block: str) -> DataFrame:
-    """Claim features of every non-null provider in a cleaned claims table.
+def _claim_aggregates(rows: DataFrame, feats: tuple[Feature, ...]) -> DataFrame:
+    """Distinct claims and means in one aggregate, modes in another, joined on Provider.
 
-    Distinct counts and means form one hash aggregate; the modes, whose
-    per-group value counters are objects, form another. Mixing them would
-    put the mode counters on every row that the distinct-count rewrite
-    expands, several times the claim rows.
+    With a single distinct count Spark needs no row expansion; the modes,
+    whose per-group value counters are objects, stay out of that aggregate.
     """
-    feats = block_features(block)
-    rows = clean.where(F.col(KEY).isNotNull())
-    plain = [f for f in feats if f.agg != "mode"]
+    plain = [f for f in feats if f.agg in ("count_distinct", "mean") and f.source != "BeneID"]
     modes = [f for f in feats if f.agg == "mode"]
     out = rows.groupBy(KEY).agg(*[_aggregate(f) for f in plain])
     if modes:
         out = out.join(rows.groupBy(KEY).agg(*[_aggregate(f) for f in modes]), KEY, "inner")
+    return out
+
+
+def _patients_by_type(triples: DataFrame) -> DataFrame:
+    """IP_Benf_Count and OP_Benf_Count from distinct (type, Provider, BeneID) triples."""
+    return triples.groupBy(KEY).agg(
+        F.count(F.when(F.col("_type") == "IP", F.col("BeneID"))).alias("IP_Benf_Count"),
+        F.count(F.when(F.col("_type") == "OP", F.col("BeneID"))).alias("OP_Benf_Count"))
+
+
+def _typed_triples(clean_ip: DataFrame, clean_op: DataFrame) -> DataFrame:
+    """Distinct (type, Provider, BeneID) over both claims tables, non-null Provider."""
+    ip = clean_ip.select(F.lit("IP").alias("_type"), KEY, "BeneID")
+    op = clean_op.select(F.lit("OP").alias("_type"), KEY, "BeneID")
+    return ip.unionByName(op).where(F.col(KEY).isNotNull()).distinct()
+
+
+def claims_by_provider(clean: DataFrame, block: str) -> DataFrame:
+    """Claim features of every non-null provider in a cleaned claims table."""
+    feats = block_features(block)
+    prefix = "IP" if block == "inpatient" else "OP"
+    rows = clean.where(F.col(KEY).isNotNull())
+    patients = (rows.select(KEY, "BeneID").distinct()
+                .groupBy(KEY).agg(F.count("BeneID").alias(f"{prefix}_Benf_Count")))
+    out = _claim_aggregates(rows, feats).join(patients, KEY, "inner")
     return out.select(KEY, *[f.name for f in feats])
 
 
@@ -127,16 +148,22 @@ def provider_features(clean_ip: DataFrame, clean_op: DataFrame,
                       clean_benf: DataFrame) -> DataFrame:
     """All 34 features of every provider seen on any claim, master or not.
 
-    This is the expensive part of the preparation: it scans the claims once
-    and does not depend on which master is scored, so training and scoring
-    matrices can share it. Counts of a provider without claims of one type
-    stay null here and become 0 when a matrix is assembled.
+    This is the expensive part of the preparation and does not depend on
+    which master is scored, so training and scoring matrices share it. Each
+    claims table is read by column-pruned scans: ids and amounts for distinct
+    claims and means, dates and code slots for the modes, and the
+    (type, Provider, BeneID) triples that give both the per-type patient
+    counts and the provider–patient pairs. Counts of a provider without
+    claims of one type stay null here and become 0 when a matrix is assembled.
     """
-    pairs = provider_patient_pairs(clean_ip, clean_op)
-    ip = claims_by_provider(clean_ip, "inpatient")
-    op = claims_by_provider(clean_op, "outpatient")
+    triples = _typed_triples(clean_ip, clean_op)
+    patients = _patients_by_type(triples)
+    pairs = triples.select(KEY, "BeneID").distinct()
+    ip = _claim_aggregates(clean_ip.where(F.col(KEY).isNotNull()), block_features("inpatient"))
+    op = _claim_aggregates(clean_op.where(F.col(KEY).isNotNull()), block_features("outpatient"))
     benf = beneficiary_features(pairs, clean_benf)
-    out = ip.join(op, KEY, "full_outer").join(benf, KEY, "full_outer")
+    out = (patients.join(ip, KEY, "left").join(op, KEY, "left")
+           .join(benf, KEY, "left"))
     return out.select(KEY, *[f.name for f in FEATURES])
 
 

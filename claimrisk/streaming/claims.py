@@ -30,6 +30,7 @@ from claimrisk.sources import tables as T
 
 CLAIM_TABLES = {"inpatient": "inpatient_claims", "outpatient": "outpatient_claims"}
 CLAIM_BUCKETS = 64
+COMPACT_EVERY = 20
 
 
 # ------------------------------------------------------------------ sources
@@ -85,19 +86,59 @@ class UpdateLog:
 
     ``write`` stores the changed rows of one batch under ``batch_id=<n>``
     (overwriting a retried batch, so replays are idempotent); ``read`` keeps,
-    per key, the row of the latest batch.
+    per key, the row of the latest batch. Every ``compact_every`` batches the
+    current table is written as a snapshot (``<path>_snapshots/upto=<n>``),
+    so a read touches the newest complete snapshot and later batches only.
     """
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], compact_every: int | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = COMPACT_EVERY if compact_every is None else compact_every
+
+    @property
+    def snapshot_root(self) -> str:
+        return f"{self.path}_snapshots"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-
-    def read(self, spark: SparkSession) -> DataFrame:
+        if self.compact_every > 0 and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(rows.sparkSession, batch_id)
+
+    def _snapshots(self, spark: SparkSession) -> list[int]:
+        """Batch ids of complete snapshots (those with a success marker)."""
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.snapshot_root)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the table as of batch ``upto`` as a snapshot."""
+        self.read(spark, upto=upto, below=True).write.mode("overwrite").parquet(
+            f"{self.snapshot_root}/upto={upto}")
+
+    def read(self, spark: SparkSession, upto: int | None = None, below: bool = False) -> DataFrame:
+        """Latest row per key, as of batch ``upto`` (default: the newest batch)."""
         log = spark.read.parquet(self.path)
+        if upto is not None:
+            log = log.where(F.col("batch_id") <= upto)
+        usable = [n for n in self._snapshots(spark)
+                  if upto is None or (n < upto if below else n <= upto)]
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
+        if usable:
+            base = usable[-1]
+            snap = spark.read.parquet(f"{self.snapshot_root}/upto={base}").select(
+                *self.keys, *values).withColumn("batch_id", F.lit(base).cast(
+                    dict(log.dtypes)["batch_id"]))
+            log = log.where(F.col("batch_id") > base).unionByName(snap)
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -76,3 +76,13 @@ def test_incremental_matrix_equals_batch_matrix(spark, sf001):
     expected = P.build_training_matrix(spark, src).where("Provider IS NOT NULL").distinct()
     assert got.count() == expected.select("Provider").distinct().count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_compacted_log_reads_the_same(spark, sf001, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 1)
+    src = _staged_copy(sf001, 4)
+    out = S.stream_provider_claim_totals(spark, src)
+    snapshots = os.path.join(P.T.dataset_dir(spark, src), "stream", "provider_totals",
+                             "rows_snapshots")
+    assert os.path.isdir(snapshots) and os.listdir(snapshots)
+    same_rows(out, src, R.PROVIDER_CLAIM_TOTALS_SQL)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimrisk.functions.columns import iso_date, null_tokens
@@ -116,17 +116,12 @@ def class_balance(encoded_master: DataFrame, label: str = LABEL) -> DataFrame:
     """Rows per known label value, most frequent first, with their share."""
     known = encoded_master.where(F.col(label).isNotNull())
     counts = known.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(_whole())
+    # One row per class after the aggregate, so a single window gives the total.
+    total = F.sum("rows").over(Window.partitionBy())
     return (counts.withColumn("share", F.col("rows") / total)
             .orderBy(F.desc("rows"), "label"))
 
 
-def _whole():
-    from pyspark.sql import Window
-    # The input here has one row per class (two rows), so one window is fine.
-    return Window.partitionBy()
-
-
 def feature_parity(spark: SparkSession, training_columns: Sequence[str],
                    scoring_columns: Sequence[str]) -> DataFrame:
     """Training and scoring feature names compared position by position."""

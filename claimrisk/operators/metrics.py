@@ -114,15 +114,22 @@ def roc_curve(df: DataFrame, label: str, score: str, groups: Sequence[str] = ())
 
 
 def roc_auc(df: DataFrame, label: str, score: str, groups: Sequence[str] = ()) -> DataFrame:
-    """Trapezoid area under the ROC curve; tied scores count half; null without both classes."""
+    """Trapezoid area under the ROC curve; tied scores count half; null without both classes.
+
+    Each trapezoid is neg_t · (tp_t + tp_prev) / (2 · P · N); the numerators are
+    integers, so they are summed exactly and divided once, which makes the area
+    independent of summation order.
+    """
     groups = list(groups)
     c = _score_counts(df, label, score, groups)
-    prev_pos, prev_neg = F.col("cum_pos") - F.col("pos"), F.col("cum_neg") - F.col("neg")
-    both = (F.col("P") > 0) & (F.col("N") > 0)
-    area = F.when(both, (F.col("neg") / F.col("N"))
-                  * ((F.col("cum_pos") + prev_pos) / F.col("P")) / 2)
-    agg = [F.when((F.first("P") > 0) & (F.first("N") > 0), F.sum(area)).alias("roc_auc")]
-    return c.groupBy(*groups).agg(*agg) if groups else c.agg(*agg)
+    prev_pos = F.col("cum_pos") - F.col("pos")
+    twice = F.col("neg").cast("decimal(38,0)") * (F.col("cum_pos") + prev_pos)
+    agg = [F.sum(twice).alias("_num"), F.first("P").alias("_P"), F.first("N").alias("_N")]
+    sums = c.groupBy(*groups).agg(*agg) if groups else c.agg(*agg)
+    both = (F.col("_P") > 0) & (F.col("_N") > 0)
+    area = F.when(both, F.col("_num").cast("double")
+                  / (F.lit(2.0) * F.col("_P").cast("double") * F.col("_N").cast("double")))
+    return sums.select(*groups, area.alias("roc_auc"))
 
 
 def _pr_points(df: DataFrame, label: str, score: str, groups: Sequence[str]) -> DataFrame:

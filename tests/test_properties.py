@@ -38,3 +38,12 @@ def test_isolation_scores_ignore_partitioning(spark, sf001):
     a = O.isolation_scores(rows, forest, psi, cols, "Provider").orderBy("Provider").collect()
     b = O.isolation_scores(rows, again, psi2, cols, "Provider").orderBy("Provider").collect()
     assert a == b
+
+
+@pytest.mark.parametrize("scale", ["sf01", "odd"])
+def test_matrix_laws_hold_on_real_tables(spark, request, scale):
+    from claimrisk.plans import preparation as P
+    r = P.feature_matrix_checks(spark, request.getfixturevalue(scale)).head()
+    assert r.matrix_rows == r.master_rows
+    assert r.null_feature_cells == 0
+    assert r.benf_violations == 0

@@ -129,8 +129,7 @@ def provider_features(spark: SparkSession, source_dir: str) -> DataFrame:
     Unparseable date values met on the way are counted and logged.
     """
     path = f"{T.dataset_dir(spark, source_dir)}/provider_features"
-    key = (spark.sparkContext.applicationId, path)
-    if key in T._MATERIALIZED:
+    if T.is_materialized(spark, path):
         return spark.read.parquet(path)
     obs = {"inpatient_claims": Observation("inpatient_dates"),
            "outpatient_claims": Observation("outpatient_dates")}
@@ -165,7 +164,7 @@ def _write_matrix(spark: SparkSession, source_dir: str, master: DataFrame, name:
 def training_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """The written training matrix, built once per application."""
     path = f"{T.dataset_dir(spark, source_dir)}/training_matrix"
-    if (spark.sparkContext.applicationId, path) in T._MATERIALIZED:
+    if T.is_materialized(spark, path):
         return spark.read.parquet(path)
     return build_training_matrix(spark, source_dir)
 
@@ -173,7 +172,7 @@ def training_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 def scoring_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """The written scoring matrix, built once per application."""
     path = f"{T.dataset_dir(spark, source_dir)}/scoring_matrix"
-    if (spark.sparkContext.applicationId, path) in T._MATERIALIZED:
+    if T.is_materialized(spark, path):
         return spark.read.parquet(path)
     return build_scoring_matrix(spark, source_dir)
 

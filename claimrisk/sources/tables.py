@@ -218,5 +218,10 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame])
     return spark.read.parquet(path)
 
 
+def is_materialized(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` was written by ``materialize`` in this application."""
+    return (spark.sparkContext.applicationId, path) in _MATERIALIZED
+
+
 def forget_materialized(spark: SparkSession, path: str) -> None:
     _MATERIALIZED.pop((spark.sparkContext.applicationId, path), None)

@@ -345,3 +345,24 @@ def training_set_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
                          F.lit(len(FEATURE_NAMES)).alias("features"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def investigation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ranked suspicious providers with the deployed model's top reason and headline features.
+
+    Attributions are computed only for the ranked providers (at most 100 rows),
+    so the report costs no more than the ranking itself.
+    """
+    model, path = load_deployed_model(spark, source_dir)
+    features = MD.model_features(model)
+    ranked = rank_suspicious_providers(spark, source_dir)
+    matrix = (P.scoring_matrix(spark, source_dir).distinct()
+              .join(F.broadcast(ranked.select(KEY)), KEY, "left_semi"))
+    shap, _ = TS.shap_table(spark, model, path, SC.align_features(matrix, features), KEY)
+    reasons = shap.select(KEY, X.top_reason_column(features).alias("top_reason"))
+    headline = matrix.select(KEY, "IP_Claim_Count", "OP_Claim_Count",
+                             "Avg_IP_InscClaimAmtReimbursed", "Total_Beneficiaries")
+    return (F.broadcast(ranked).join(reasons, KEY, "left").join(headline, KEY, "left")
+            .select("rank", KEY, "Fraud_Probability", "top_reason", "IP_Claim_Count",
+                    "OP_Claim_Count", "Avg_IP_InscClaimAmtReimbursed", "Total_Beneficiaries")
+            .orderBy("rank"))

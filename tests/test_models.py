@@ -162,3 +162,11 @@ def test_deployed_waterfall_ends_at_log_odds(spark, sf001):
     shapes = {r.stage: r.rows for r in TR.training_set_shapes(spark, sf001).collect()}
     assert shapes["train"] + shapes["test"] == shapes["labelled"]
     assert shapes["train_after_outliers"] < shapes["train"]
+
+
+def test_investigation_report_follows_the_ranking(spark, sf01):
+    from claimrisk.plans import training as TR
+    report = TR.investigation_report(spark, sf01).collect()
+    ranked = TR.rank_suspicious_providers(spark, sf01).orderBy("rank").collect()
+    assert report and [r.Provider for r in report] == [r.Provider for r in ranked]
+    assert all(r.top_reason is not None for r in report)

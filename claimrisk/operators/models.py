@@ -9,6 +9,7 @@ job over the cached training rows. Only model parameters reach the driver.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -35,8 +36,24 @@ BOOSTED_RATE = 0.05
 SEED = 42
 
 
+ROWS_PER_PARTITION = 100_000
+
+
 def _prepare(df: DataFrame, label: str) -> DataFrame:
-    return df.withColumn(LABEL_COL, F.col(label).cast("double"))
+    """Training rows with a double label, in partitions sized to the data, cached.
+
+    Every optimiser step or tree level is a job over these rows, so a few
+    thousand provider rows spread over hundreds of shuffle partitions would
+    pay hundreds of tasks per step. Partitions hold about
+    ``ROWS_PER_PARTITION`` rows, up to the cluster's default parallelism.
+    """
+    out = df.withColumn(LABEL_COL, F.col(label).cast("double"))
+    rows = out.count()
+    parallelism = out.sparkSession.sparkContext.defaultParallelism
+    target = max(1, min(parallelism, math.ceil(rows / ROWS_PER_PARTITION)))
+    if out.rdd.getNumPartitions() > target:
+        out = out.coalesce(target)
+    return out.cache()
 
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:
@@ -51,7 +68,7 @@ def fit_logistic(train: DataFrame, features: Sequence[str], label: str,
     MLlib minimises mean log-loss + regParam · |w|² / 2 on unstandardised
     features, so regParam = 1 / (C · n) gives the same optimum.
     """
-    train = _prepare(train, label).cache()
+    train = _prepare(train, label)
     n = train.count()
     lr = LogisticRegression(featuresCol=FEATURES_COL, labelCol=LABEL_COL, maxIter=max_iter,
                             regParam=1.0 / (c * max(n, 1)), elasticNetParam=0.0,
@@ -83,7 +100,7 @@ def fit_boosted(train: DataFrame, features: Sequence[str], label: str,
                 trees: int = BOOSTED_TREES, depth: int = BOOSTED_DEPTH,
                 rate: float = BOOSTED_RATE, seed: int = SEED) -> PipelineModel:
     """Gradient-boosted trees with logistic loss, optionally class-weighted."""
-    train = _prepare(train, label).cache()
+    train = _prepare(train, label)
     gbt = GBTClassifier(featuresCol=FEATURES_COL, labelCol=LABEL_COL, maxIter=trees,
                         maxDepth=depth, stepSize=rate, minInfoGain=min_info_gain,
                         maxBins=64, seed=seed, cacheNodeIds=True, checkpointInterval=10)
@@ -109,7 +126,7 @@ def min_gain_for_trees(gamma: float, n_rows: int, positive_share: float) -> floa
 
 def fit_random_forest(train: DataFrame, features: Sequence[str], label: str,
                       trees: int = 100, depth: int = 8, seed: int = SEED) -> PipelineModel:
-    train = _prepare(train, label).cache()
+    train = _prepare(train, label)
     rf = RandomForestClassifier(featuresCol=FEATURES_COL, labelCol=LABEL_COL, numTrees=trees,
                                 maxDepth=depth, seed=seed, featureSubsetStrategy="sqrt",
                                 maxBins=64)

@@ -1,6 +1,11 @@
 """Results do not depend on row order or on how the inputs are partitioned."""
 
+import math
+from fractions import Fraction
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from claimrisk.operators import clean as C
@@ -47,3 +52,18 @@ def test_matrix_laws_hold_on_real_tables(spark, request, scale):
     assert r.matrix_rows == r.master_rows
     assert r.null_feature_cells == 0
     assert r.benf_violations == 0
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.dictionaries(st.integers(0, 5), st.integers(0, 10_000), min_size=1, max_size=6),
+       st.sampled_from([0.1, 0.2, 0.25, 0.5]))
+def test_split_quotas_are_exact_and_proportional(counts, fraction):
+    from claimrisk.operators.split import split_quotas
+    n = sum(counts.values())
+    quotas = split_quotas(counts, fraction)
+    total = math.ceil(Fraction(str(fraction)) * n)
+    assert sum(quotas.values()) == total
+    for c, k in counts.items():
+        share = Fraction(total * k, n) if n else Fraction(0)
+        assert math.floor(share) <= quotas[c] <= math.ceil(share)
+        assert quotas[c] <= k

@@ -86,3 +86,17 @@ def test_compacted_log_reads_the_same(spark, sf001, monkeypatch):
                              "rows_snapshots")
     assert os.path.isdir(snapshots) and os.listdir(snapshots)
     same_rows(out, src, R.PROVIDER_CLAIM_TOTALS_SQL)
+
+
+def test_incremental_matrix_survives_a_replayed_batch(spark, sf001):
+    src = _staged_copy(sf001, 3)
+    first = S.incremental_feature_matrix_upsert(spark, src).collect()
+    ckpt = os.path.join(P.T.dataset_dir(spark, src), "stream", "_checkpoints",
+                        "feature_matrix", "commits")
+    last = max(os.listdir(ckpt), key=lambda n: int(n) if n.isdigit() else -1)
+    os.remove(os.path.join(ckpt, last))
+    crc = os.path.join(ckpt, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    again = S.incremental_feature_matrix_upsert(spark, src).collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, first))

@@ -183,18 +183,39 @@ def work_dir(spark: SparkSession) -> str:
     return f"{ckpt.rstrip('/')}/claimrisk"
 
 
+_FINGERPRINT: list[str] = []
+
+
+def code_fingerprint() -> str:
+    """Short hash of the package's source files, computed once per process."""
+    if not _FINGERPRINT:
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        digest = hashlib.md5()
+        for folder, dirs, files in sorted(os.walk(root)):
+            dirs.sort()
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    digest.update(os.path.relpath(path, root).encode())
+                    with open(path, "rb") as fh:
+                        digest.update(fh.read())
+        _FINGERPRINT.append(digest.hexdigest()[:8])
+    return _FINGERPRINT[0]
+
+
 def dataset_dir(spark: SparkSession, source_dir: str) -> str:
-    """Per-dataset folder inside the work folder, stable for the same inputs.
+    """Per-dataset folder inside the work folder, stable for the same inputs and code.
 
-    The package version is part of the name, so checkpoints and tables written
-    by an earlier version of the cleaning rules are never resumed by this one.
+    The package version and a fingerprint of its source are part of the name,
+    so checkpoints and tables written by other cleaning or feature rules are
+    never resumed; an unchanged deployment resumes its own.
     """
     from claimrisk import __version__
 
     norm = os.path.normpath(source_dir)
     tag = hashlib.md5(norm.encode()).hexdigest()[:10]
     base = os.path.basename(norm) or "data"
-    return f"{work_dir(spark)}/{base}-{tag}-v{__version__}"
+    return f"{work_dir(spark)}/{base}-{tag}-v{__version__}-{code_fingerprint()}"
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -7,13 +7,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimrisk.llm.bytepairs import decoded_bytes, encode_texts
+from claimrisk.llm.html import extract_text
+from claimrisk.llm.language_model import score_texts
 from claimrisk.llm.neardup import near_duplicates
+from claimrisk.llm.neighbours import nearest_neighbours
 from claimrisk.llm.packing import pack_documents
 from claimrisk.llm.quality import judge_quality, language_references
+from claimrisk.llm.storage import shared_path
 from claimrisk.llm.toxicity import fit_chain, score_toxicity
+from claimrisk.llm.urls import Rule, judge_urls
+from claimrisk.llm.warc import read_warc, write_warc
 from claimrisk.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+
+URL_RULES = [
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+]
 
 
 def tokenizer_file(name: str) -> str:
@@ -53,3 +68,42 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     pieces = pack_documents(table(spark, source_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page, without menus, notices, adverts and comments."""
+    pages = table(spark, source_dir, "pages").select(F.struct("page_id", "url").alias("page"), "html")
+    return extract_text(pages, id_col="page").select("page.*", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages as WARC archives in the shared folder, and list the records as read back."""
+    folder = shared_path(spark, "warc")
+    write_warc(table(spark, source_dir, "pages"), folder)
+    return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    found = nearest_neighbours(table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which pages to fetch or keep by their URL."""
+    return judge_urls(table(spark, source_dir, "pages"), URL_RULES)
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token counts and checksums of every document's byte-pair ids, and of the text that they decode to."""
+    ranks = tokenizer_file(BYTE_RANKS)
+    ids = F.col("ids")
+    return encode_texts(table(spark, source_dir, "documents"), ranks).select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decoded_bytes(ids, ranks), 256).alias("decoded_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probability of every document; a tenth of them, by their ids' checksum, is held out of training."""
+    return score_texts(table(spark, source_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10 == 0)

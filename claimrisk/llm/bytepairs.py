@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from claimrisk.llm.words import slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct pieces that a Python worker remembers; it starts anew beyond that.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 1_000_000
 
 
 def read_ranks(lines: Iterator[bytes]) -> dict[bytes, int]:
@@ -33,13 +34,16 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     parts = [piece[i:i + 1] for i in range(len(piece))]
     if len(parts) > 64:
         return _merge_long(parts, ranks)
-    while len(parts) > 1:
-        found = [ranks.get(a + b, 1 << 60) for a, b in zip(parts, parts[1:])]
-        best = min(found)
-        if best == 1 << 60:
-            break
+    none, rank = 1 << 60, ranks.get
+    found = [rank(piece[i:i + 2], none) for i in range(len(piece) - 1)]
+    while found and (best := min(found)) != none:
         at = found.index(best)
-        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        parts[at] += parts.pop(at + 1)
+        del found[at]
+        if at:
+            found[at - 1] = rank(parts[at - 1] + parts[at], none)
+        if at < len(found):
+            found[at] = rank(parts[at] + parts[at + 1], none)
     return [ranks[p] for p in parts]
 
 
@@ -87,9 +91,9 @@ class PieceEncoder:
 
     def encode(self, text: str) -> bytes:
         pieces = self.split(text)
-        new = {p for p in pieces if p not in self.ids}
-        for piece in new:
-            self.ids[piece] = np.array(merge_pairs(piece.encode(), self.ranks), dtype="<i4").tobytes()
+        for piece in set(pieces).difference(self.ids):
+            ids = merge_pairs(piece.encode(), self.ranks)
+            self.ids[piece] = pack(f"<{len(ids)}i", *ids)
         return b"".join(map(self.ids.__getitem__, pieces))
 
     def trim(self) -> None:

@@ -50,19 +50,25 @@ class LogBilinear:
         return sum(self.seen[context[:, k]] @ self.mixing[k] for k in range(context.shape[1]))
 
     def log_probabilities(self, context: np.ndarray, target: np.ndarray, rows: int = 8192) -> np.ndarray:
-        """Normalised natural log-probability of each target class, by products over batches of contexts."""
-        out = np.empty(len(target))
-        for a in range(0, len(target), rows):
-            score = self.expected(context[a:a + rows]) @ self.next.T
+        """Normalised natural log-probability of each target class, by products over batches of contexts.
+
+        Contexts that occur several times are summed over all classes once.
+        """
+        key = context @ len(self.seen) ** np.arange(context.shape[1])
+        _, first, which = np.unique(key, return_index=True, return_inverse=True)
+        expected = self.expected(context[first])
+        total = np.empty(len(first), dtype=np.float32)
+        for a in range(0, len(first), rows):
+            score = expected[a:a + rows] @ self.next.T
             score += self.bias
-            own = score[np.arange(len(score)), target[a:a + rows]].astype(np.float64)
             top = score.max(axis=1)
             score -= top[:, None]
-            out[a:a + rows] = own - top - np.log(np.exp(score, out=score).sum(axis=1))
-        return out
+            total[a:a + rows] = top + np.log(np.exp(score, out=score).sum(axis=1))
+        own = np.einsum("ij,ij->i", expected[which], self.next[target]) + self.bias[target]
+        return own.astype(np.float64) - total[which]
 
     def learn(self, context: np.ndarray, target: np.ndarray, share: np.ndarray, rng: np.random.Generator,
-              memory: list[np.ndarray], rate: float, batch: int = 1024, noise: int = 64) -> None:
+              memory: list[np.ndarray], rate: float, batch: int = 1024, noise: int = 24) -> None:
         """One pass of noise-contrastive estimation: tell each target from ``noise`` draws of the class shares.
 
         A batch shares its draws, so that all scores are matrix products. Steps are scaled by AdaGrad.
@@ -111,7 +117,7 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents as positions in a word list of the block, and that list with its training counts."""
     block = TaskContext.get().partitionId() << 33
     names = ["id", "held_out", "block", "codes", "words", "counts"]
-    for batch in slices(batches, 2000):
+    for batch in slices(batches, 5000):
         n, words = batch.num_rows, split_words(batch.column(2), lower=True)
         size = len(words.vocabulary)
         codes = np.insert(words.codes, words.starts[1:], size).astype(np.int32)
@@ -239,7 +245,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     model = _trained(encoded, LogBilinear.start(share, context, size), share, context, rounds)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, 4000):
             target, lengths = _class_lists(batch.column(6))
             logs = model.log_probabilities(_contexts(target, lengths, context, len(share)), target) / np.log(10)
             sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), weights=logs, minlength=len(lengths))

@@ -160,11 +160,21 @@ def clean_beneficiaries(df: DataFrame, unmapped: str = "keep") -> DataFrame:
     return df.select(*out)
 
 
-def log_date_failures(observation: Observation, table: str) -> dict[str, int]:
-    """Log the unparseable-date counts an observation gathered during a write."""
-    counts = {k: int(v) for k, v in observation.get.items()}
+def _log_counts(counts: dict[str, int], table: str) -> dict[str, int]:
     for k, v in counts.items():
         if v:
             log.warning("%s: %d values of %s are not valid dates", table, v,
                         k.removesuffix("_failed"))
     return counts
+
+
+def log_date_failures(observation: Observation, table: str) -> dict[str, int]:
+    """Log the unparseable-date counts an observation gathered during a write."""
+    return _log_counts({k: int(v) for k, v in observation.get.items()}, table)
+
+
+def count_date_failures(claims: DataFrame, table: str) -> dict[str, int]:
+    """Count and log the unparseable values of each date column, reading only those."""
+    counts = date_parse_counts(
+        claims, ("ClaimStartDt", "ClaimEndDt", "AdmissionDt", "DischargeDt"))
+    return _log_counts(claims.agg(*counts).first().asDict() if counts else {}, table)

@@ -121,22 +121,6 @@ def beneficiary_features(pairs: DataFrame, clean_benf: DataFrame) -> DataFrame:
     return joined.groupBy(KEY).agg(*[_aggregate(f) for f in feats])
 
 
-def assemble_matrix(master: DataFrame, ip_block: DataFrame, op_block: DataFrame,
-                    benf_block: DataFrame) -> DataFrame:
-    """One row per master row (repeats kept): master columns then the 34 features.
-
-    Any feature still null (a provider without claims or patients) becomes 0.
-    """
-    master_cols = [c for c in (KEY, LABEL) if c in master.columns]
-    m = master.select(*master_cols)
-    out = (m.join(ip_block, KEY, "left")
-           .join(op_block, KEY, "left")
-           .join(benf_block, KEY, "left"))
-    fills = {f.name: F.coalesce(F.col(f.name), F.lit(0).cast(feature_type(f)))
-             for f in FEATURES}
-    return out.withColumns(fills).select(*master_cols, *[f.name for f in FEATURES])
-
-
 def feature_matrix(master: DataFrame, clean_ip: DataFrame, clean_op: DataFrame,
                    clean_benf: DataFrame) -> DataFrame:
     """The whole preparation as one lazy plan from four cleaned inputs."""

@@ -116,12 +116,14 @@ def min_gain_for_trees(gamma: float, n_rows: int, positive_share: float) -> floa
 
     A second-order booster's gain is ½ · (between-group sum of squared
     gradients) / hessian, summed over rows; MLlib's gain is the variance
-    reduction per row of pseudo-residuals twice as large. With the hessian
-    near π(1 − π) at the base rate π, the same split threshold is roughly
-    8 · π(1 − π) · γ / n.
+    reduction per row of pseudo-residuals, which are four times the gradient
+    in every tree after the first. With the hessian near π(1 − π) at the base
+    rate π, the same split threshold at the root is 2 · 4² · π(1 − π) · γ / n.
+    MLlib compares the gain per row of the *node*, so below the root the one
+    value lets through splits that the other booster would refuse.
     """
     h = max(positive_share * (1.0 - positive_share), 1e-6)
-    return 8.0 * h * gamma / max(n_rows, 1)
+    return 32.0 * h * gamma / max(n_rows, 1)
 
 
 def fit_random_forest(train: DataFrame, features: Sequence[str], label: str,

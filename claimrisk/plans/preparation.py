@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.operators import clean as C
@@ -37,16 +37,30 @@ def load_scoring_providers(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.load_providers(T.read_input(spark, source_dir, "scoring_providers"))
 
 
-def clean_inpatient_claims(spark: SparkSession, source_dir: str,
-                           observation: Observation | None = None) -> DataFrame:
+_COUNTED: set[tuple[str, str]] = set()
+
+
+def _count_bad_dates(spark: SparkSession, source_dir: str, table: str) -> None:
+    """Log how many dates of a claims table fail to parse, once per state of its files.
+
+    Reads nothing but the date columns, so the scans of the actual job stay free of it.
+    """
+    key = (spark.sparkContext.applicationId, T.input_fingerprint(spark, source_dir, [table]))
+    if key not in _COUNTED:
+        _COUNTED.add(key)
+        C.count_date_failures(T.read_input(spark, source_dir, table), table)
+
+
+def clean_inpatient_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-claim stay days, claim days and filled code-slot counts of inpatient claims."""
-    return C.clean_inpatient(T.read_input(spark, source_dir, "inpatient_claims"), observation)
+    _count_bad_dates(spark, source_dir, "inpatient_claims")
+    return C.clean_inpatient(T.read_input(spark, source_dir, "inpatient_claims"))
 
 
-def clean_outpatient_claims(spark: SparkSession, source_dir: str,
-                            observation: Observation | None = None) -> DataFrame:
+def clean_outpatient_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-claim claim days and filled code-slot counts of outpatient claims."""
-    return C.clean_outpatient(T.read_input(spark, source_dir, "outpatient_claims"), observation)
+    _count_bad_dates(spark, source_dir, "outpatient_claims")
+    return C.clean_outpatient(T.read_input(spark, source_dir, "outpatient_claims"))
 
 
 def clean_beneficiaries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,7 +109,6 @@ def beneficiary_provider_features(spark: SparkSession, source_dir: str) -> DataF
 
 
 def _clean_inputs(spark: SparkSession, source_dir: str,
-                  observations: dict[str, Observation] | None = None,
                   nrows: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Cleaned inpatient, outpatient and beneficiary tables, validated once."""
     for name in ("beneficiaries", "inpatient_claims", "outpatient_claims"):
@@ -107,37 +120,32 @@ def _clean_inputs(spark: SparkSession, source_dir: str,
     benf_raw = T.conform(T.read_raw(spark, source_dir, "beneficiaries"),
                          T.EXPECTED_COLUMNS["beneficiaries"])
     if nrows is not None:
-        ip_raw, op_raw, benf_raw = (first_rows(d, nrows) for d in (ip_raw, op_raw, benf_raw))
-    obs = observations or {}
-    return (C.clean_inpatient(ip_raw, obs.get("inpatient_claims")),
-            C.clean_outpatient(op_raw, obs.get("outpatient_claims")),
+        ip_raw, op_raw, benf_raw = (d.limit(nrows) for d in (ip_raw, op_raw, benf_raw))
+    return (C.clean_inpatient(ip_raw), C.clean_outpatient(op_raw),
             C.clean_beneficiaries(benf_raw, "keep"))
 
 
 def _matrix_plan(spark: SparkSession, source_dir: str, master: DataFrame,
-                 observations: dict[str, Observation] | None = None,
                  nrows: int | None = None) -> DataFrame:
     """The feature matrix for ``master`` as one lazy plan over the inputs."""
-    return FT.feature_matrix(master, *_clean_inputs(spark, source_dir, observations, nrows))
+    return FT.feature_matrix(master, *_clean_inputs(spark, source_dir, nrows))
 
 
 def provider_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Features of every provider seen on any claim, written once per application.
+    """Features of every provider seen on any claim, written once per state of the inputs.
 
     Both matrices are joins of their master against this table, so the
     claims are scanned and aggregated once for training and scoring together.
     Unparseable date values met on the way are counted and logged.
     """
     path = f"{T.dataset_dir(spark, source_dir)}/provider_features"
-    if T.is_materialized(spark, path):
-        return spark.read.parquet(path)
-    obs = {"inpatient_claims": Observation("inpatient_dates"),
-           "outpatient_claims": Observation("outpatient_dates")}
-    out = T.materialize(spark, path, lambda: FT.provider_features(
-        *_clean_inputs(spark, source_dir, obs)))
-    for table, o in obs.items():
-        C.log_date_failures(o, table)
-    return out
+
+    def build() -> DataFrame:
+        for table in ("inpatient_claims", "outpatient_claims"):
+            _count_bad_dates(spark, source_dir, table)
+        return FT.provider_features(*_clean_inputs(spark, source_dir))
+
+    return T.materialize(spark, path, build)
 
 
 def provider_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,25 +163,17 @@ def provider_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _write_matrix(spark: SparkSession, source_dir: str, master: DataFrame, name: str) -> DataFrame:
     path = f"{T.dataset_dir(spark, source_dir)}/{name}"
-    per_provider = provider_features(spark, source_dir)
-    T.forget_materialized(spark, path)
-    return T.materialize(
-        spark, path, lambda: FT.matrix_from_provider_features(master, per_provider))
+    return T.materialize(spark, path, lambda: FT.matrix_from_provider_features(
+        master, provider_features(spark, source_dir)))
 
 
 def training_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The written training matrix, built once per application."""
-    path = f"{T.dataset_dir(spark, source_dir)}/training_matrix"
-    if T.is_materialized(spark, path):
-        return spark.read.parquet(path)
+    """The written training matrix, built once per state of the inputs."""
     return build_training_matrix(spark, source_dir)
 
 
 def scoring_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The written scoring matrix, built once per application."""
-    path = f"{T.dataset_dir(spark, source_dir)}/scoring_matrix"
-    if T.is_materialized(spark, path):
-        return spark.read.parquet(path)
+    """The written scoring matrix, built once per state of the inputs."""
     return build_scoring_matrix(spark, source_dir)
 
 
@@ -189,12 +189,6 @@ def build_scoring_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write_matrix(spark, source_dir, master, "scoring_matrix")
 
 
-def first_rows(df: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` rows in stored order (file split order, then row order)."""
-    return (df.withColumn("_pos", F.monotonically_increasing_id())
-            .orderBy("_pos").limit(n).drop("_pos"))
-
-
 def feature_matrix_on_row_limit(spark: SparkSession, source_dir: str,
                                 nrows: int = DEFAULT_TRIAL_ROWS) -> DataFrame:
     """Trial run: the training matrix from only the first ``nrows`` rows of each input.
@@ -203,7 +197,7 @@ def feature_matrix_on_row_limit(spark: SparkSession, source_dir: str,
     which is acceptable for a quick look at the pipeline's shape.
     """
     master = C.encode_fraud_label(
-        C.load_providers(first_rows(T.read_input(spark, source_dir, "providers"), nrows)))
+        C.load_providers(T.read_input(spark, source_dir, "providers").limit(nrows)))
     return _matrix_plan(spark, source_dir, master, nrows=nrows)
 
 
@@ -215,10 +209,24 @@ MATRIX_COLUMNS: tuple[tuple[str, str], ...] = (
 def export_feature_matrix_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the training matrix as headed CSV and read it back by column name."""
     path = f"{T.dataset_dir(spark, source_dir)}/training_matrix_csv"
-    T.write_csv(training_matrix(spark, source_dir), path)
+    if not T.is_complete(spark, path):
+        T.write_csv(training_matrix(spark, source_dir), path)
     return T.read_csv(spark, path, MATRIX_COLUMNS)
 
 
+def write_prediction_input(spark: SparkSession, source_dir: str, output_path: str) -> DataFrame:
+    """The scoring matrix as headed CSV at ``output_path``, replacing earlier output there."""
+    T.write_csv(scoring_matrix(spark, source_dir), output_path)
+    return T.read_csv(spark, output_path, [c for c in MATRIX_COLUMNS if c[0] != LABEL])
+
+
+def prepare_prediction_input(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prepare new data for prediction and write it as headed CSV under the work folder."""
+    return write_prediction_input(
+        spark, source_dir,
+        f"{T.dataset_dir(spark, source_dir)}/Data/Processed/prediction_input_data.csv")
+
+
 def align_scoring_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The scoring matrix conformed to the training feature list, as doubles."""
     train_cols = [c for c in training_matrix(spark, source_dir).columns if c not in (KEY, LABEL)]

@@ -8,6 +8,7 @@ scoring, explanations, the model comparison) neither refit nor recompute.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.ml import PipelineModel
@@ -50,7 +51,7 @@ def _saved(model: PipelineModel, path: str) -> PipelineModel:
 
 
 def _cached(spark: SparkSession, source_dir: str, name: str, build):
-    key = (spark.sparkContext.applicationId, source_dir, name)
+    key = (spark.sparkContext.applicationId, _dir(spark, source_dir), name)
     if key not in _MODELS:
         _MODELS[key] = build()
     return _MODELS[key]
@@ -80,34 +81,38 @@ def _report(model_name: str, scored: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ outliers
 
 
-def isolation_forest_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Anomaly score of each training row from a forest over features and label."""
-    def build():
+def _isolation_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Provider, label and anomaly score per training row, written once."""
+    def build() -> DataFrame:
         train = _train(spark, source_dir)
         cols = list(FEATURE_NAMES) + [LABEL]
         forest, psi = O.fit_isolation_forest(train, cols, KEY, trees=100, sample_size=256,
                                              seed=42)
-        path = f"{_dir(spark, source_dir)}/isolation_scores"
-        T.write_table(O.isolation_scores(train, forest, psi, cols, KEY), path)
-        return path
-    return spark.read.parquet(_cached(spark, source_dir, "isolation", build))
+        return O.isolation_scores(train, forest, psi, cols, KEY, keep=[LABEL])
+    return T.materialize(spark, f"{_dir(spark, source_dir)}/isolation_scores", build)
+
+
+def isolation_forest_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Anomaly score of each training row from a forest over features and label."""
+    return _isolation_scores(spark, source_dir).select(KEY, "score")
 
 
 def remove_training_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Training rows left after dropping the 0.5% most anomalous."""
-    kept = O.remove_outliers(isolation_forest_scores(spark, source_dir), 0.005)
-    return (_train(spark, source_dir).join(kept.select(KEY), KEY, "left_semi")
-            .select(KEY, LABEL))
+    """Training rows left after dropping the 0.5% most anomalous.
+
+    A provider with two labels has a row and a score for each.
+    """
+    return O.remove_outliers(_isolation_scores(spark, source_dir), 0.005).select(KEY, LABEL)
 
 
 # ------------------------------------------------------------ logistic
 
 
 def _logistic(spark: SparkSession, source_dir: str):
-    def build():
+    def build() -> DataFrame:
         split = split_matrix(spark, source_dir)
-        kept = remove_training_outliers(spark, source_dir).select(KEY)
-        train = split.where(F.col("split") == "train").join(kept, KEY, "left_semi")
+        kept = remove_training_outliers(spark, source_dir)
+        train = split.where(F.col("split") == "train").join(kept, [KEY, LABEL], "left_semi")
         bounds = S.minmax_fit(train, FEATURE_NAMES)
         test = split.where(F.col("split") == "test")
         scaled_train = S.minmax_apply(train, bounds)
@@ -121,10 +126,8 @@ def _logistic(spark: SparkSession, source_dir: str):
         spark.createDataFrame([(iterations,)], "iterations int").write.mode("overwrite").parquet(
             f"{out}/logistic_fit")
         scored = MD.score(model, scaled_train.unionByName(S.minmax_apply(test, bounds)))
-        path = f"{out}/scores_logistic"
-        T.write_table(scored.select(KEY, LABEL, "split", "p", "pred"), path)
-        return path
-    return spark.read.parquet(_cached(spark, source_dir, "logistic", build))
+        return scored.select(KEY, LABEL, "split", "p", "pred")
+    return T.materialize(spark, f"{_dir(spark, source_dir)}/scores_logistic", build)
 
 
 def train_logistic_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -140,8 +143,13 @@ def weighted_model_dir(spark: SparkSession, source_dir: str) -> str:
 
 
 def weighted_boosted_model(spark: SparkSession, source_dir: str) -> PipelineModel:
-    """The deployed model: class-weighted boosted trees, saved under the work folder."""
+    """The deployed model: class-weighted boosted trees, saved under the work folder.
+
+    Once saved, any application loads it instead of fitting it again.
+    """
     def build():
+        if T.is_complete(spark, weighted_model_dir(spark, source_dir)):
+            return PipelineModel.load(weighted_model_dir(spark, source_dir))
         train = class_weights(_train(spark, source_dir), LABEL, CLASS_WEIGHTS, "weight")
         model = MD.fit_boosted(train, FEATURE_NAMES, LABEL, weight="weight")
         model.write().overwrite().save(weighted_model_dir(spark, source_dir))
@@ -150,13 +158,10 @@ def weighted_boosted_model(spark: SparkSession, source_dir: str) -> PipelineMode
 
 
 def _scores(spark: SparkSession, source_dir: str, name: str, model_fn) -> DataFrame:
-    def build():
-        model = model_fn(spark, source_dir)
-        path = f"{_dir(spark, source_dir)}/scores_{name}"
-        T.write_table(MD.score(model, split_matrix(spark, source_dir))
-                      .select(KEY, LABEL, "split", "p", "pred"), path)
-        return path
-    return spark.read.parquet(_cached(spark, source_dir, f"scores_{name}", build))
+    return T.materialize(
+        spark, f"{_dir(spark, source_dir)}/scores_{name}",
+        lambda: MD.score(model_fn(spark, source_dir), split_matrix(spark, source_dir))
+        .select(KEY, LABEL, "split", "p", "pred"))
 
 
 def train_weighted_boosted_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -216,16 +221,70 @@ def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
     return wide.join(acc, "model").select("model", *metrics, "overfit_gap")
 
 
+def _test_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test rows scored by each of the four classifiers."""
+    scored = {"logistic": _logistic(spark, source_dir)}
+    for name, fit in (("weighted_boosted", weighted_boosted_model),
+                      ("min_gain_boosted", min_gain_boosted_model),
+                      ("random_forest", random_forest_model)):
+        scored[name] = _scores(spark, source_dir, name, fit)
+    parts = [df.where(F.col("split") == "test").select(F.lit(name).alias("model"), LABEL, "p", "pred")
+             for name, df in scored.items()]
+    return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+
+
+def model_classification_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classification report and confusion matrix of each fitted classifier on the test split."""
+    scored = _test_scores(spark, source_dir)
+    predicted = scored.groupBy("model", F.col(LABEL).cast("string").alias("row_label")).agg(
+        F.count_if(F.col("pred") == 0).alias("predicted_0"),
+        F.count_if(F.col("pred") == 1).alias("predicted_1"))
+    out = None
+    for name in ("logistic", "weighted_boosted", "min_gain_boosted", "random_forest"):
+        report = M.classification_report(scored.where(F.col("model") == name), LABEL, "pred")
+        report = report.select(F.lit(name).alias("model"), "*")
+        out = report if out is None else out.union(report)
+    own = F.col("row_label").isin("0", "1")
+    return (out.join(F.broadcast(predicted), ["model", "row_label"], "left")
+            .select("model", "row_label",
+                    *[F.when(own, F.coalesce(c, F.lit(0))).alias(c)
+                      for c in ("predicted_0", "predicted_1")],
+                    "precision", "recall", "f1", "support"))
+
+
+def model_roc_and_pr_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both curves of each fitted classifier on the test split, a row per distinct probability."""
+    points = M.roc_curve(_test_scores(spark, source_dir), LABEL, "p", ["model"])
+    tp, fp = F.col("tp"), F.col("fp")
+    precision = F.when(F.col("threshold").isNull(), F.lit(1.0)).when(tp + fp > 0, tp / (tp + fp))
+    return points.select("model", "threshold", "tp", "fp", "fpr", "tpr",
+                         precision.alias("precision"))
+
+
 # ------------------------------------------------------------ scoring
 
 
+MODEL_DIR_CONF = "claimrisk.model.dir"
+
+
 def load_deployed_model(spark: SparkSession, source_dir: str) -> tuple[PipelineModel, str]:
-    """The saved deployed model (trained first if this application has not saved it)."""
-    weighted_boosted_model(spark, source_dir)
-    path = weighted_model_dir(spark, source_dir)
+    """The saved deployed model and its path.
+
+    With ``claimrisk.model.dir`` set, that is the model saved there, and no labelled
+    data is needed. Otherwise it is the one of this dataset, trained if nobody did so yet.
+    """
+    path = spark.conf.get(MODEL_DIR_CONF, None)
+    if not path:
+        weighted_boosted_model(spark, source_dir)
+        path = weighted_model_dir(spark, source_dir)
     return PipelineModel.load(path), path
 
 
+def _deployed_dir(spark: SparkSession, source_dir: str, model_path: str) -> str:
+    """Folder for what a deployed model says about this dataset."""
+    return f"{_dir(spark, source_dir)}/by-model-{hashlib.md5(model_path.encode()).hexdigest()[:10]}"
+
+
 def save_and_reload_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score the scoring matrix with the fitted model and with a copy reloaded in a new session."""
     model = weighted_boosted_model(spark, source_dir)
@@ -247,12 +306,13 @@ def save_and_reload_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_new_providers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class and rounded fraud probability of every unlabelled provider; scores written."""
-    model, _ = load_deployed_model(spark, source_dir)
-    aligned = SC.align_features(P.scoring_matrix(spark, source_dir), MD.model_features(model))
-    scores = SC.predictions_from_probability(MD.score(model, aligned), "p")
-    path = f"{_dir(spark, source_dir)}/provider_scores"
-    T.write_table(scores, path)
-    return spark.read.parquet(path)
+    model, path = load_deployed_model(spark, source_dir)
+
+    def build() -> DataFrame:
+        aligned = SC.align_features(P.scoring_matrix(spark, source_dir), MD.model_features(model))
+        return SC.predictions_from_probability(MD.score(model, aligned), "p")
+    return T.materialize(
+        spark, f"{_deployed_dir(spark, source_dir, path)}/provider_scores", build)
 
 
 def rank_suspicious_providers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -262,33 +322,35 @@ def rank_suspicious_providers(spark: SparkSession, source_dir: str) -> DataFrame
     return SC.top_ranked(flagged, 100)
 
 
-def explain_test_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exact tree attributions of the deployed model on the test split, with the top reason."""
+def _explained(spark: SparkSession, source_dir: str) -> tuple[DataFrame, float]:
+    """The explanations of the test split and the base value, written once per model."""
     model, path = load_deployed_model(spark, source_dir)
-    test = split_matrix(spark, source_dir).where(F.col("split") == "test")
     features = MD.model_features(model)
-    aligned = SC.align_features(test, features)
-    shap, base = TS.shap_table(spark, model, path, aligned, KEY)
-    probs = MD.score(model, aligned).select(KEY, F.col("p").alias("predicted_fraud_prob"))
-    out = (shap.join(probs, KEY)
-           .withColumn("top_reason", X.top_reason_column(features))
-           .select(KEY, *X.attribution_columns(features), "predicted_fraud_prob", "top_reason"))
-    dest = f"{_dir(spark, source_dir)}/explanations"
-    T.write_table(out, dest)
-    spark.createDataFrame([(float(base),)], "base_value double").write.mode("overwrite").parquet(
-        f"{dest}_base")
-    log.info("attribution base value (log-odds): %.6f", base)
-    return spark.read.parquet(dest)
+    dest = f"{_deployed_dir(spark, source_dir, path)}/explanations"
+
+    def build() -> DataFrame:
+        # The features depend on the provider alone: one with two labels is explained once.
+        test = (split_matrix(spark, source_dir).where(F.col("split") == "test")
+                .dropDuplicates([KEY]))
+        aligned = SC.align_features(test, features)
+        shap, base = TS.shap_table(spark, model, path, aligned, KEY)
+        log.info("attribution base value (log-odds): %.6f", base)
+        spark.createDataFrame([(float(base),)], "base_value double").write.mode(
+            "overwrite").parquet(f"{dest}_base")
+        probs = MD.score(model, aligned).select(KEY, F.col("p").alias("predicted_fraud_prob"))
+        return (shap.join(probs, KEY).withColumn("top_reason", X.top_reason_column(features))
+                .select(KEY, *X.attribution_columns(features), "predicted_fraud_prob",
+                        "top_reason"))
+    table = T.materialize(spark, dest, build)
+    return table, float(spark.read.parquet(f"{dest}_base").head()["base_value"])
 
 
-# ------------------------------------------------------ model explanations
+def explain_test_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact tree attributions of the deployed model on the test split, with the top reason."""
+    return _explained(spark, source_dir)[0]
 
 
-def _explained(spark: SparkSession, source_dir: str) -> tuple[DataFrame, float]:
-    table = explain_test_scores(spark, source_dir)
-    base_path = f"{_dir(spark, source_dir)}/explanations_base"
-    base = spark.read.parquet(base_path).head()["base_value"]
-    return table, float(base)
+# ------------------------------------------------------ model explanations
 
 
 def model_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -101,11 +101,11 @@ _VALIDATED: set[tuple[str, str]] = set()
 def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A raw input bound to its declared types by name; fails when empty.
 
-    The emptiness check and the missing-column warning run once per input
-    and application.
+    The emptiness check and the missing-column warning run once per state of
+    the input's files and application.
     """
     df = conform(read_raw(spark, source_dir, name), EXPECTED_COLUMNS[name])
-    key = (spark.sparkContext.applicationId, table_path(source_dir, name, input_format(spark)))
+    key = (spark.sparkContext.applicationId, input_fingerprint(spark, source_dir, [name]))
     if key not in _VALIDATED:
         warn_missing_columns(df, name)
         require_nonempty(df, name)
@@ -203,19 +203,48 @@ def code_fingerprint() -> str:
     return _FINGERPRINT[0]
 
 
+def input_fingerprint(spark: SparkSession, source_dir: str,
+                      names: Iterable[str] = tuple(EXPECTED_COLUMNS)) -> str:
+    """Short hash of each input's size, number of files and modification time.
+
+    A folder's time changes when a file in it is added, removed or replaced.
+    """
+    jvm, digest = spark.sparkContext._jvm, hashlib.md5()
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name, input_format(spark)))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        state = "absent"
+        if fs.exists(path):
+            sizes = fs.getContentSummary(path)
+            state = (f"{sizes.getLength()} {sizes.getFileCount()} "
+                     f"{fs.getFileStatus(path).getModificationTime()}")
+        digest.update(f"{path}:{state};".encode())
+    return digest.hexdigest()[:10]
+
+
+def _source_name(source_dir: str) -> str:
+    norm = os.path.normpath(source_dir)
+    return f"{os.path.basename(norm) or 'data'}-{hashlib.md5(norm.encode()).hexdigest()[:10]}"
+
+
 def dataset_dir(spark: SparkSession, source_dir: str) -> str:
-    """Per-dataset folder inside the work folder, stable for the same inputs and code.
+    """Folder in the work folder for what this code makes of these input files.
 
-    The package version and a fingerprint of its source are part of the name,
-    so checkpoints and tables written by other cleaning or feature rules are
-    never resumed; an unchanged deployment resumes its own.
+    Fingerprints of the input files and of the package source are part of the
+    name. Changed inputs or rules so get a new folder, while tables that were
+    read earlier stay where they are; unchanged ones are reused by any application.
     """
-    from claimrisk import __version__
+    return (f"{work_dir(spark)}/{_source_name(source_dir)}-{input_fingerprint(spark, source_dir)}"
+            f"-{code_fingerprint()}")
 
-    norm = os.path.normpath(source_dir)
-    tag = hashlib.md5(norm.encode()).hexdigest()[:10]
-    base = os.path.basename(norm) or "data"
-    return f"{work_dir(spark)}/{base}-{tag}-v{__version__}-{code_fingerprint()}"
+
+#: Raised by hand when a stream's state or tables can't be continued by the new code.
+STREAM_FORMAT = 2
+
+
+def stream_dir(spark: SparkSession, source_dir: str) -> str:
+    """Folder for the progress and tables of streams, kept as files arrive and code changes."""
+    return f"{work_dir(spark)}/{_source_name(source_dir)}-streams-{STREAM_FORMAT}"
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -223,26 +252,22 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-_MATERIALIZED: dict[tuple[str, str], str] = {}
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table or model was written to ``path`` to the end."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(fs.exists(jvm.org.apache.hadoop.fs.Path(root, mark))
+               for mark in ("_SUCCESS", "metadata/_SUCCESS"))
 
 
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Write ``build()`` to ``path`` once per application, then read it back.
+    """Write ``build()`` to ``path`` unless that was done before, then read it back.
 
-    Reading the written table cuts the lineage, so later jobs that share this
-    result neither recompute it nor carry its plan.
+    ``path`` lies in a folder of ``dataset_dir``, so it always stands for the same
+    result. Reading the written table cuts the lineage: later jobs that share
+    this result neither recompute it nor carry its plan.
     """
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _MATERIALIZED:
+    if not is_complete(spark, path):
         write_table(build(), path)
-        _MATERIALIZED[key] = path
     return spark.read.parquet(path)
-
-
-def is_materialized(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` was written by ``materialize`` in this application."""
-    return (spark.sparkContext.applicationId, path) in _MATERIALIZED
-
-
-def forget_materialized(spark: SparkSession, path: str) -> None:
-    _MATERIALIZED.pop((spark.sparkContext.applicationId, path), None)

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the claims tables.
 
-Sources are the claims tables read as file streams (one micro-batch per file,
-in file order), so new claim files dropped next to the table are picked up
+Sources are the claims tables read as file streams (up to ``FILES_PER_BATCH``
+files per micro-batch), so new claim files dropped next to the table are picked up
 on the next run. Progress lives in a checkpoint under the shared work
 folder; a stopped job restarts from it.
 
@@ -21,16 +21,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from claimrisk.functions.columns import iso_date, nan_to_null, null_tokens
 from claimrisk.operators import clean as C
 from claimrisk.operators import features as FT
-from claimrisk.schema import EXPECTED_COLUMNS, FEATURES, KEY, LABEL
+from claimrisk.schema import EXPECTED_COLUMNS, FEATURES, KEY, LABEL, feature_type
 from claimrisk.sources import tables as T
 
 CLAIM_TABLES = {"inpatient": "inpatient_claims", "outpatient": "outpatient_claims"}
 CLAIM_BUCKETS = 64
+CLAIM_PARTS = 8
 COMPACT_EVERY = 20
+FILES_PER_BATCH = 1000
 
 
 # ------------------------------------------------------------------ sources
@@ -44,7 +47,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def claims_stream(spark: SparkSession, source_dir: str, table: str,
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int | None = None) -> DataFrame:
     """A claims table as a file stream, conformed to its declared types by name.
 
     ``source_dir/<table>.parquet`` may be one file or a folder of files; new
@@ -52,7 +55,8 @@ def claims_stream(spark: SparkSession, source_dir: str, table: str,
     """
     fmt = T.input_format(spark)
     path = T.table_path(source_dir, table, fmt)
-    reader = spark.readStream.format(fmt).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.format(fmt).option(
+        "maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
     if fmt == "csv":
         header = spark.read.option("header", True).csv(path).columns
         schema = ", ".join(f"`{c}` string" for c in header)
@@ -68,7 +72,7 @@ def claims_stream(spark: SparkSession, source_dir: str, table: str,
 
 
 def _stream_dir(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
-    base = f"{T.dataset_dir(spark, source_dir)}/stream"
+    base = T.stream_dir(spark, source_dir)
     return f"{base}/{name}", f"{base}/_checkpoints/{name}"
 
 
@@ -259,11 +263,13 @@ def incremental_feature_matrix_upsert(spark: SparkSession, source_dir: str) -> D
     per batch, replaced on retry, partitioned by a hash bucket of Provider),
     then recomputes the full feature rows of only the providers that batch
     touched, from all claims received so far in their buckets, and upserts
-    them by Provider.
+    them by Provider. The master as it is now decides which providers the
+    result lists; those without claims have features of 0. Of a provider with
+    several labels the largest counts.
     """
     out, ckpt = _stream_dir(spark, source_dir, "feature_matrix")
     master = (C.encode_fraud_label(C.load_providers(T.read_input(spark, source_dir, "providers")))
-              .where(F.col(KEY).isNotNull()).distinct())
+              .where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.max(LABEL).alias(LABEL)))
     benf = C.clean_beneficiaries(T.read_input(spark, source_dir, "beneficiaries"), "keep")
     log = UpdateLog(f"{out}/matrix", [KEY])
     acc = {kind: f"{out}/claims/{kind}" for kind in CLAIM_TABLES}
@@ -271,18 +277,15 @@ def incremental_feature_matrix_upsert(spark: SparkSession, source_dir: str) -> D
     ip_schema = C.clean_inpatient(T.read_raw(spark, source_dir, "inpatient_claims")).schema
     op_schema = C.clean_outpatient(T.read_raw(spark, source_dir, "outpatient_claims")).schema
 
-    # Providers start with no claims: every feature 0. Rewritten on each start,
-    # the seed is the same every time, so a restart changes nothing.
-    empty_ip = spark.createDataFrame([], ip_schema)
-    empty_op = spark.createDataFrame([], op_schema)
-    log.write(FT.feature_matrix(master, empty_ip, empty_op, benf), -1)
-
     ip_stream = C.clean_claims(claims_stream(spark, source_dir, "inpatient_claims"), "inpatient")
     op_stream = C.clean_claims(claims_stream(spark, source_dir, "outpatient_claims"), "outpatient")
     both = (ip_stream.withColumn("_kind", F.lit("inpatient"))
             .unionByName(op_stream.withColumn("_kind", F.lit("outpatient")),
                          allowMissingColumns=True))
     schemas = {"inpatient": ip_schema, "outpatient": op_schema}
+    stored = {kind: StructType([*schema.fields, StructField("batch_id", LongType()),
+                                StructField("bucket", IntegerType())])
+              for kind, schema in schemas.items()}
 
     def bucket(c) -> F.Column:
         return F.pmod(F.xxhash64(c), F.lit(CLAIM_BUCKETS)).cast("int")
@@ -292,18 +295,16 @@ def incremental_feature_matrix_upsert(spark: SparkSession, source_dir: str) -> D
         for kind, schema in schemas.items():
             rows = (batch.where(F.col("_kind") == kind).select(*schema.fieldNames())
                     .withColumn("bucket", bucket(F.col(KEY))))
-            (rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+            # The claim's part keeps a provider with many claims from ending up in one task.
+            part = F.pmod(F.xxhash64(*schema.fieldNames()), F.lit(CLAIM_PARTS))
+            (rows.repartition("bucket", part).write.mode("overwrite").partitionBy("bucket")
              .parquet(f"{acc[kind]}/batch_id={batch_id}"))
         parsed_keys = batch.select(KEY).where(F.col(KEY).isNotNull()).distinct()
         # At most CLAIM_BUCKETS numbers: which provider buckets this batch touched.
         touched_buckets = [r[0] for r in parsed_keys.select(bucket(F.col(KEY))).distinct().collect()]
-        touched = master.join(parsed_keys, KEY, "left_semi")
 
         def upto(kind: str, schema) -> DataFrame:
-            try:
-                claims = spark.read.parquet(acc[kind])
-            except Exception:
-                return spark.createDataFrame([], schema)
+            claims = spark.read.schema(stored[kind]).parquet(acc[kind])
             # Partition pruning on batch and bucket reads only the touched buckets.
             return (claims.where((F.col("batch_id") <= batch_id)
                                  & F.col("bucket").isin(touched_buckets))
@@ -312,14 +313,14 @@ def incremental_feature_matrix_upsert(spark: SparkSession, source_dir: str) -> D
 
         ip, op = upto("inpatient", ip_schema), upto("outpatient", op_schema)
         # Pairs must see every claim of a touched provider in either table.
-        log.write(FT.feature_matrix(touched, ip, op, benf), batch_id)
+        log.write(FT.feature_matrix(parsed_keys, ip, op, benf), batch_id)
         batch.unpersist()
 
     q = (both.writeStream.outputMode("append").foreachBatch(sink)
          .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
     _run(q)
-    cols = [KEY, LABEL] + [f.name for f in FEATURES]
-    return log.read(spark).select(*cols)
+    features = [F.coalesce(f.name, F.lit(0).cast(feature_type(f))).alias(f.name) for f in FEATURES]
+    return master.join(log.read(spark), KEY, "left").select(KEY, LABEL, *features)
 
 
 __all__ = [

@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,6 +15,11 @@ from claimrisk.streaming import claims as S
 from oracle import same_rows
 
 
+@pytest.fixture(autouse=True)
+def small_batches(monkeypatch):
+    monkeypatch.setattr(S, "FILES_PER_BATCH", 1)
+
+
 def _staged_copy(src: str, parts: int) -> str:
     """A folder with the five tables, claims split into ``parts`` files each."""
     dst = tempfile.mkdtemp(prefix="stream-src-")
@@ -60,7 +66,7 @@ def test_replayed_batch_is_idempotent(spark, sf001):
     src = _staged_copy(sf001, 3)
     S.stream_provider_claim_totals(spark, src)
     # Forget that the last batch committed, as after a crash before the commit.
-    ckpt = os.path.join(P.T.dataset_dir(spark, src), "stream", "_checkpoints",
+    ckpt = os.path.join(P.T.stream_dir(spark, src), "_checkpoints",
                         "provider_totals", "rows", "commits")
     last = max(os.listdir(ckpt), key=lambda n: int(n) if n.isdigit() else -1)
     os.remove(os.path.join(ckpt, last))
@@ -82,7 +88,7 @@ def test_compacted_log_reads_the_same(spark, sf001, monkeypatch):
     monkeypatch.setattr(S, "COMPACT_EVERY", 1)
     src = _staged_copy(sf001, 4)
     out = S.stream_provider_claim_totals(spark, src)
-    snapshots = os.path.join(P.T.dataset_dir(spark, src), "stream", "provider_totals",
+    snapshots = os.path.join(P.T.stream_dir(spark, src), "provider_totals",
                              "rows_snapshots")
     assert os.path.isdir(snapshots) and os.listdir(snapshots)
     same_rows(out, src, R.PROVIDER_CLAIM_TOTALS_SQL)
@@ -91,7 +97,7 @@ def test_compacted_log_reads_the_same(spark, sf001, monkeypatch):
 def test_incremental_matrix_survives_a_replayed_batch(spark, sf001):
     src = _staged_copy(sf001, 3)
     first = S.incremental_feature_matrix_upsert(spark, src).collect()
-    ckpt = os.path.join(P.T.dataset_dir(spark, src), "stream", "_checkpoints",
+    ckpt = os.path.join(P.T.stream_dir(spark, src), "_checkpoints",
                         "feature_matrix", "commits")
     last = max(os.listdir(ckpt), key=lambda n: int(n) if n.isdigit() else -1)
     os.remove(os.path.join(ckpt, last))
@@ -100,3 +106,17 @@ def test_incremental_matrix_survives_a_replayed_batch(spark, sf001):
         os.remove(crc)
     again = S.incremental_feature_matrix_upsert(spark, src).collect()
     assert sorted(map(repr, again)) == sorted(map(repr, first))
+
+
+def test_provider_added_after_a_snapshot_is_listed(spark, sf001, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 1)
+    src = _staged_copy(sf001, 3)
+    before = S.incremental_feature_matrix_upsert(spark, src).count()
+    path = os.path.join(src, "providers.parquet")
+    master = pq.read_table(path)
+    new = master.slice(0, 1).to_pydict() | {"Provider": ["PRV-added"], "PotentialFraud": ["Yes"]}
+    pq.write_table(pa.concat_tables([master, pa.table(new, schema=master.schema)]), path)
+    after = S.incremental_feature_matrix_upsert(spark, src)
+    assert after.count() == before + 1
+    row = after.where("Provider = 'PRV-added'").first()
+    assert (row["PotentialFraud"], row["IP_Claim_Count"], row["OP_Claim_Count"]) == (1, 0, 0)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from struct import pack
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +18,12 @@ from claimrisk.llm.storage import schema_of
 from claimrisk.llm.words import slices, split_words
 
 #: Words whose ids a Python worker remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
+
+_WORD_END = b"\xff"
+_PRINTABLE = re.compile("[!-~]+").fullmatch
+#: How the tokenizer splits a lower-case ASCII word.
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
 
 
 class WordTokenizer:
@@ -32,6 +40,13 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.ids: dict[str, bytes] = {}
+        # The same merges for printable ASCII in a faster library. The end of a word is a byte of its own
+        # there, and its letter's rank comes before all merges, as ids follow the order of merges.
+        ranks = {token.removesuffix("</w>").encode() + _WORD_END * (token.endswith("</w>") and token != "</w>"): rank
+                 for token, rank in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.isascii()}
+        ranks.setdefault(_WORD_END, len(ranks) + self.tokenizer.get_vocab_size())
+        self.merge = tiktoken.Encoding("words", pat_str=".+", mergeable_ranks=ranks,
+                                       special_tokens={})._encode_single_piece
 
     @classmethod
     def of(cls, path: str) -> WordTokenizer:
@@ -40,6 +55,14 @@ class WordTokenizer:
             cls._of_file[path] = cls(path)
         return cls._of_file[path]
 
+    def _piece(self, piece: str) -> bytes:
+        """The ids of a piece that isn't split any further, remembered as a word."""
+        found = self.ids.get(piece)
+        if found is None:
+            ids = self.merge(piece.encode() + _WORD_END)
+            found = self.ids[piece] = pack(f"<{len(ids)}I", *ids)
+        return found
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, each text closed by ``end_id``, and where each text starts."""
         words = split_words(texts, lower=True)
@@ -47,8 +70,14 @@ class WordTokenizer:
         if len(self.ids) > REMEMBERED_WORDS:
             self.ids.clear()
         new = [w for w in vocabulary if w not in self.ids]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[word] = np.array(found.ids, dtype="<u4").tobytes()
+        other = []
+        for word in new:
+            if _PRINTABLE(word):
+                self.ids[word] = self._piece(word) if word.isalpha() else b"".join(map(self._piece, _PIECES(word)))
+            else:
+                other.append(word)
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.ids[word] = pack(f"<{len(found.ids)}I", *found.ids)
         parts = [self.ids[w] for w in vocabulary]
         parts.append(np.array([end_id], dtype="<u4").tobytes())
         length = np.array([len(p) // 4 for p in parts])
@@ -133,7 +162,7 @@ def pack_shard(ids: np.ndarray, starts: np.ndarray, window: int) -> Iterator[Pie
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-                   window: int = 4096, end_id: int = 2, shard_tokens: int = 1 << 22) -> DataFrame:
+                   window: int = 4096, end_id: int = 2, shard_tokens: int = 1 << 21) -> DataFrame:
     """Pack the tokens of all documents into sequences of ``window`` tokens, similar documents together.
 
     Returns one row per piece of a document: the id, ``start`` and ``length`` within the document's
@@ -170,7 +199,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
             for part in (names, tokens, lengths):
                 part.clear()
 
-        for batch in slices(batches, 500):
+        for batch in slices(batches, 1000):
             ids, starts = tokenizer.encode(batch.column(1), end_id)
             names.append(batch.column(0))
             tokens.append(ids)

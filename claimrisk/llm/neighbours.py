@@ -107,7 +107,7 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding",
-                       k: int = 20, tables: int = 10, hashes: int = 4, probes: int = 12,
+                       k: int = 20, tables: int = 4, hashes: int = 3, probes: int = 10,
                        width: float = 1.5) -> DataFrame:
     """The ``k`` rows with the largest inner product with each query row, by hashing.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.llm.storage import discard, saved, schema_of
-from claimrisk.llm.words import slices, split_words
+from claimrisk.llm.words import as_list, slices, split_words
 
 #: Closes each text and counts as a token. No word contains white space.
 END = "\n"
@@ -130,7 +130,7 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(codes)), *none], names=names)
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(1, batch.column(0).type), pa.nulls(1, pa.bool_()), pa.array([block]),
-             pa.nulls(1, pa.list_(pa.int32())), pa.array([[*words.vocabulary.to_pylist(), END]], pa.list_(pa.string())),
+             pa.nulls(1, pa.list_(pa.int32())), pa.array([[*as_list(words.vocabulary), END]], pa.list_(pa.string())),
              pa.array([counts.tolist()], pa.list_(pa.int64()))], names=names)
         block += 1
 

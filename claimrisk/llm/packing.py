@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.llm.storage import schema_of
-from claimrisk.llm.words import slices, split_words
+from claimrisk.llm.words import as_list, slices, split_words
 
 #: Words whose ids a Python worker remembers; it starts anew beyond that.
 REMEMBERED_WORDS = 1_000_000
@@ -66,12 +66,11 @@ class WordTokenizer:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, each text closed by ``end_id``, and where each text starts."""
         words = split_words(texts, lower=True)
-        vocabulary = words.vocabulary.to_pylist()
+        vocabulary = as_list(words.vocabulary)
         if len(self.ids) > REMEMBERED_WORDS:
             self.ids.clear()
-        new = [w for w in vocabulary if w not in self.ids]
         other = []
-        for word in new:
+        for word in [w for w in vocabulary if w not in self.ids]:
             if _PRINTABLE(word):
                 self.ids[word] = self._piece(word) if word.isalpha() else b"".join(map(self._piece, _PIECES(word)))
             else:
@@ -80,7 +79,7 @@ class WordTokenizer:
             self.ids[word] = pack(f"<{len(found.ids)}I", *found.ids)
         parts = [self.ids[w] for w in vocabulary]
         parts.append(np.array([end_id], dtype="<u4").tobytes())
-        length = np.array([len(p) // 4 for p in parts])
+        length = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // 4
         first = np.cumsum(length) - length
         # the end is one more word after each text's own
         codes = np.insert(words.codes, words.starts[1:], len(vocabulary))
@@ -108,19 +107,20 @@ class Bm25Index:
         doc = np.repeat(np.arange(self.n), length)
         pair, tf = np.unique(ids.astype(np.int64) * self.n + doc, return_counts=True)
         term, self.docs = pair // self.n, pair % self.n
-        self.terms, self.first, df = np.unique(term, return_index=True, return_counts=True)
-        self.last = self.first + df
+        _, self.first, place, self.df = np.unique(term, return_index=True, return_inverse=True, return_counts=True)
+        df = self.df
         # terms that half of the documents have tell nothing: their weight is 0
         idf = np.maximum(np.log((self.n - df + 0.5) / (df + 0.5)), 0)
         norm = k1 * (1 - b + b * length / max(1.0, length.mean()))
         self.weight = np.repeat(idf, df) * tf * (k1 + 1) / (tf + norm[self.docs])
-        self.useful = idf > 0
-
-    def scores(self, ids: np.ndarray) -> np.ndarray:
-        """The BM25 score of each document of the shard for the distinct ``ids``."""
-        at = np.searchsorted(self.terms, np.unique(ids))
-        at = at[self.useful[at]]
-        n = self.last[at] - self.first[at]
+        useful = np.flatnonzero((idf > 0)[place])
+        useful = useful[np.argsort(self.docs[useful], kind="stable")]
+        self.terms_of = np.split(place[useful], np.searchsorted(self.docs[useful], np.arange(1, self.n)))
+
+    def scores(self, doc: int) -> np.ndarray:
+        """The BM25 score of each document of the shard for the distinct terms of ``doc``."""
+        at = self.terms_of[doc]
+        n = self.df[at]
         where = np.repeat(self.first[at] - (np.cumsum(n) - n), n) + np.arange(n.sum())
         return np.bincount(self.docs[where], weights=self.weight[where], minlength=self.n)
 
@@ -155,7 +155,7 @@ def pack_shard(ids: np.ndarray, starts: np.ndarray, window: int) -> Iterator[Pie
         done, used, left = done + take, used + take, left - take
         if done == length[doc]:
             if fresh and used < size and unused.any():
-                scores = index.scores(ids[starts[doc]:starts[doc + 1]])
+                scores = index.scores(doc)
                 ranking = iter(np.argsort(-np.where(unused, scores, -1), kind="stable").tolist())
             fresh = False
             doc = -1

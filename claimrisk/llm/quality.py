@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrisk.llm.storage import schema_of
-from claimrisk.llm.words import Words, mix, slices, split_words
+from claimrisk.llm.words import Words, as_list, mix, slices, split_words
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
@@ -127,7 +127,7 @@ def _divergences(refs: References, classes: np.ndarray, words: Words, n: int) ->
     if not refs.languages:
         return np.zeros(n), np.zeros(n)
     at = {w: i for i, w in enumerate(refs.common)}
-    place = np.array([at.get(w, len(at)) for w in words.vocabulary.to_pylist()] or [0])
+    place = np.array([at.get(w, len(at)) for w in as_list(words.vocabulary)] or [0])
     width = len(at) + 1
     used = np.bincount(words.owner * width + place[words.codes], minlength=n * width).reshape(n, width)
     chars, own = [], []
@@ -181,7 +181,7 @@ def _measured(refs: References):
                 [*batch.columns[:-1], pa.array(np.diff(exact.starts).astype(np.int64)),
                  pa.array(code_points - counts[:, list(SPACES)].sum(axis=1)),
                  pa.array(counts[:, list(SYMBOLS)].sum(axis=1)),
-                 pa.array([_repeated_lines(t) for t in texts.cast(pa.binary()).to_pylist()], pa.int64()),
+                 pa.array([_repeated_lines(t) for t in as_list(texts.cast(pa.binary()))], pa.int64()),
                  pa.array(_repeated_words(exact, n).astype(np.int64)), pa.array(chars), pa.array(own)],
                 names=[*batch.schema.names[:-1], *MEASURES, "char_distance", "word_distance"])
     return run

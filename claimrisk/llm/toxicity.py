@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.llm.storage import schema_of
-from claimrisk.llm.words import slices, split_words
+from claimrisk.llm.words import as_list, slices, split_words
 
 _MARKS = b".,;:!?\"'()[]%&*$#|<>-"
 #: Bytes of a word's beginning that count as features of their own, beside the whole word.
@@ -39,7 +39,7 @@ def _word_features(vocabulary: pa.Array) -> np.ndarray:
     """
     out = np.zeros((len(vocabulary), 1 + len(PREFIXES)), dtype=np.uint64)
     digest = xxhash.xxh3_64_intdigest
-    for i, word in enumerate(vocabulary.cast(pa.binary()).to_pylist()):
+    for i, word in enumerate(as_list(vocabulary.cast(pa.binary()))):
         word = word.strip(_MARKS)
         if word:
             out[i] = [digest(word), *(digest(word[:k], seed=k) if len(word) >= k else 0 for k in PREFIXES)]

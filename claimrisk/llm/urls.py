@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.llm.storage import schema_of
-from claimrisk.llm.words import mix, slices
+from claimrisk.llm.words import as_list, mix, slices
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -74,7 +74,7 @@ def _sequences(urls: pa.Array, orders: int, bits: int) -> tuple[np.ndarray, np.n
 
     Each URL is closed by an end character.
     """
-    own = pc.fill_null(urls, "").cast(pa.binary()).to_pylist()
+    own = as_list(pc.fill_null(urls, "").cast(pa.binary()))
     text = np.frombuffer(b"".join(b"\0" * orders + u + b"\0" for u in own), dtype=np.uint8).astype(np.uint64)
     length = np.array([len(u) + 1 for u in own], dtype=np.int64)
     first = np.cumsum(length + orders) - length

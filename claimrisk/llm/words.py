@@ -14,6 +14,11 @@ import xxhash
 SLICE_ROWS = 1000
 
 
+def as_list(column: pa.Array) -> list:
+    """The texts or bytes of a column as Python objects, several times as fast as ``to_pylist``."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 @dataclass
 class Words:
     """The words of a batch of texts, in order.
@@ -30,7 +35,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash per word, equal on every machine."""
-        own = [xxhash.xxh3_64_intdigest(w) for w in self.vocabulary.cast(pa.binary()).to_pylist()]
+        own = [xxhash.xxh3_64_intdigest(w) for w in as_list(self.vocabulary.cast(pa.binary()))]
         return np.array(own, dtype=np.uint64)[self.codes]
 
 

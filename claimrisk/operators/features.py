@@ -33,17 +33,34 @@ def _aggregate(feature: Feature) -> Column:
     return expr.cast(feature_type(feature)).alias(feature.name)
 
 
+def _modes(rows: DataFrame, feats: list[Feature]) -> DataFrame:
+    """Most frequent non-null value per provider, the smallest on ties.
+
+    Claims are first counted per provider and combination of values, in plain
+    hash aggregates. Days and code counts take few values, so only those counts
+    are sorted, never the claims. Providers without any value are absent.
+    """
+    counts = rows.groupBy(KEY, *sorted({f.source for f in feats})).agg(F.count("*").alias("_rows"))
+    values = F.array(*[F.struct(F.lit(f.name).alias("name"), F.col(f.source).cast("bigint").alias("value"))
+                       for f in feats])
+    per_value = (counts.select(KEY, "_rows", F.inline(values)).where(F.col("value").isNotNull())
+                 .groupBy(KEY, "name", "value").agg(F.sum("_rows").alias("_rows")))
+    frequent = F.struct("_rows", (-F.col("value")).alias("low"))
+    return per_value.groupBy(KEY).agg(*[
+        (-F.max(F.when(F.col("name") == f.name, frequent))["low"]).cast(feature_type(f)).alias(f.name)
+        for f in feats])
+
+
 def _claim_aggregates(rows: DataFrame, feats: tuple[Feature, ...]) -> DataFrame:
-    """Distinct claims and means in one aggregate, modes in another, joined on Provider.
+    """Distinct claims and means in one aggregate, modes from value counts, joined on Provider.
 
-    With a single distinct count Spark needs no row expansion; the modes,
-    whose per-group value counters are objects, stay out of that aggregate.
+    With a single distinct count Spark needs no row expansion.
     """
     plain = [f for f in feats if f.agg in ("count_distinct", "mean") and f.source != "BeneID"]
     modes = [f for f in feats if f.agg == "mode"]
     out = rows.groupBy(KEY).agg(*[_aggregate(f) for f in plain])
     if modes:
-        out = out.join(rows.groupBy(KEY).agg(*[_aggregate(f) for f in modes]), KEY, "inner")
+        out = out.join(_modes(rows, modes), KEY, "left")
     return out
 
 

@@ -22,6 +22,7 @@ log = logging.getLogger("claimrisk")
 
 WORK_DIR_CONF = "claimrisk.work.dir"
 INPUT_FORMAT_CONF = "claimrisk.input.format"
+CSV_MULTILINE_CONF = "claimrisk.csv.multiline"
 
 
 class EmptyInputError(ValueError):
@@ -36,6 +37,14 @@ def input_format(spark: SparkSession) -> str:
     return fmt
 
 
+def csv_line_breaks(spark: SparkSession) -> bool:
+    """Whether quoted CSV cells may hold line breaks (``claimrisk.csv.multiline``, default false).
+
+    Spark can't split such a file, so each file is then read by one task.
+    """
+    return (spark.conf.get(CSV_MULTILINE_CONF, None) or "false").lower() == "true"
+
+
 def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
@@ -156,7 +165,7 @@ def read_csv_table(spark: SparkSession, path: str,
     has beyond the declared ones pass through as text.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
-           .option("inferSchema", False).option("multiLine", True)
+           .option("inferSchema", False).option("multiLine", csv_line_breaks(spark))
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     return conform(raw, columns)

@@ -34,6 +34,9 @@ CLAIM_BUCKETS = 64
 CLAIM_PARTS = 8
 COMPACT_EVERY = 20
 FILES_PER_BATCH = 1000
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+#: Keeps state on the executors' disks, as one row per claim doesn't fit their memory for good.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 # ------------------------------------------------------------------ sources
@@ -60,7 +63,8 @@ def claims_stream(spark: SparkSession, source_dir: str, table: str,
     if fmt == "csv":
         header = spark.read.option("header", True).csv(path).columns
         schema = ", ".join(f"`{c}` string" for c in header)
-        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
+        reader = reader.option("header", True).option("escape", '"').option(
+            "multiLine", T.csv_line_breaks(spark))
     else:
         schema = spark.read.parquet(path).schema
     reader = reader.schema(schema)
@@ -155,8 +159,16 @@ def _upsert_stream(stream: DataFrame, log: UpdateLog, checkpoint: str,
         rows = transform(batch, batch_id) if transform else batch
         log.write(rows, batch_id)
 
-    q = (stream.writeStream.outputMode(mode).foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = (stream.writeStream.outputMode(mode).foreachBatch(sink)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    # A query takes its settings when it starts; other streams of the session keep theirs.
+    spark = stream.sparkSession
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    try:
+        q = writer.start()
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
     _run(q)
 
 

@@ -333,12 +333,12 @@ def _explained(spark: SparkSession, source_dir: str) -> tuple[DataFrame, float]:
         test = (split_matrix(spark, source_dir).where(F.col("split") == "test")
                 .dropDuplicates([KEY]))
         aligned = SC.align_features(test, features)
-        shap, base = TS.shap_table(spark, model, path, aligned, KEY)
+        scored = MD.score(model, aligned).withColumnRenamed("p", "predicted_fraud_prob")
+        shap, base = TS.shap_table(spark, model, path, scored, KEY, keep=["predicted_fraud_prob"])
         log.info("attribution base value (log-odds): %.6f", base)
         spark.createDataFrame([(float(base),)], "base_value double").write.mode(
             "overwrite").parquet(f"{dest}_base")
-        probs = MD.score(model, aligned).select(KEY, F.col("p").alias("predicted_fraud_prob"))
-        return (shap.join(probs, KEY).withColumn("top_reason", X.top_reason_column(features))
+        return (shap.withColumn("top_reason", X.top_reason_column(features))
                 .select(KEY, *X.attribution_columns(features), "predicted_fraud_prob",
                         "top_reason"))
     table = T.materialize(spark, dest, build)

@@ -108,8 +108,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     - Representatives meet in banded buckets. In each bucket that holds several components, one
       member is the hub, and only pairs of the hub with members of other components are
       compared, on full sets. A bucket of n rows so gives less than n pairs.
-    - Rounds with other hubs follow, until one finds no new link. This also finds links between
-      members that resemble each other but not the hub.
+    - Rounds with other hubs follow, until two in a row find no new link. This also finds links
+      between members that resemble each other but not the hub.
     - With the defaults, a pair at 80 % meets in no bucket with a probability of 5e-8.
 
     Null and empty texts have no shingles and stay alone. Rows that repeat an id share its
@@ -133,8 +133,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     labels = saved(ids.select("id", F.col("id").alias("component")), "labels")
     tested = None
-    turn = 0
-    while True:
+    turn = without_links = 0
+    while without_links < 2:
         now = members.join(labels, "id")
         rank = F.col("id") if turn == 0 else F.xxhash64("id", "bucket", F.lit(turn))
         hubs = now.groupBy("bucket").agg(
@@ -153,10 +153,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         pairs = saved(pairs, "pairs")
         links = saved(_confirmed(pairs, sets, percent).distinct(), "confirmed")
         if links.isEmpty():
-            break
-        moved = connected_components(links).toDF("component", "joined")
-        labels = saved(labels.join(moved, "component", "left").select(
-            "id", F.coalesce("joined", "component").alias("component")), "labels")
+            without_links += 1
+        else:
+            without_links = 0
+            moved = connected_components(links).toDF("component", "joined")
+            labels = saved(labels.join(moved, "component", "left").select(
+                "id", F.coalesce("joined", "component").alias("component")), "labels")
         seen = pairs.select("a", "b")
         tested = seen if tested is None else tested.union(seen)
         turn += 1

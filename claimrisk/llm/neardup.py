@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.llm.components import connected_components
@@ -15,6 +15,9 @@ from claimrisk.llm.words import mix, shingle_hashes, slices, split_words
 
 _NONE = np.uint64(2**64 - 1)
 
+#: Buckets of three bands that a document enters in each later round, per band.
+BUCKETS_PER_BAND = 4
+
 
 def one_permutation_signatures(row: np.ndarray, key: np.ndarray, n_rows: int, bins: int) -> np.ndarray:
     """The smallest hash in each of ``bins`` ranges of one permutation, per row.
@@ -96,6 +99,23 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
 
 
+def _buckets(sketches: DataFrame, bands: int, turn: int) -> DataFrame:
+    """Rows of ``sketches`` (id, component, n_shingles, bands), once per bucket they fall into.
+
+    At first a bucket is a band. Later ones stand for three equal bands, other ones each turn: pairs
+    somewhat below the limit rarely share those, so a hub meets mostly what it is linked with.
+    """
+    def triples(second: int, third: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda i: F.xxhash64(
+            *[F.get("bands", (i + step) % bands) for step in (0, second, third)]))
+
+    keys, half = F.col("bands"), bands // 2
+    if turn:
+        draws = range(BUCKETS_PER_BAND * (turn - 1), BUCKETS_PER_BAND * turn)
+        keys = F.concat(*[triples(1 + k % max(1, half - 1), half + k % max(1, half)) for k in draws])
+    return sketches.select("id", "component", "n_shingles", F.explode(keys).alias("bucket"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                     percent: int = 80, bands: int = 32, rows_per_band: int = 4) -> DataFrame:
     """Group documents whose word shingle sets have a Jaccard similarity of ``percent`` or more.
@@ -108,8 +128,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     - Representatives meet in banded buckets. In each bucket that holds several components, one
       member is the hub, and only pairs of the hub with members of other components are
       compared, on full sets. A bucket of n rows so gives less than n pairs.
-    - Rounds with other hubs follow, until two in a row find no new link. This also finds links
-      between members that resemble each other but not the hub.
+    - Rounds with other hubs and narrower buckets follow, until one finds no new link. This also
+      finds links between members that resemble each other but not the hub.
     - With the defaults, a pair at 80 % meets in no bucket with a probability of 5e-8.
 
     Null and empty texts have no shingles and stay alone. Rows that repeat an id share its
@@ -126,16 +146,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copies = saved(copies, "copies")
     buckets = copies.select(F.col("first_id").alias("id"), "n_shingles", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
-    members = saved(buckets.join(shared.select("bucket"), "bucket"), "members")
-    ids = members.select("id").distinct()
+    ids = buckets.join(shared.select("bucket"), "bucket").select("id").distinct()
+    members = saved(copies.withColumnRenamed("first_id", "id").select("id", "n_shingles", "bands").join(ids, "id"),
+                    "members")
+    ids = members.select("id")
     sets = saved(texts.join(ids, "id", "left_semi").mapInArrow(
         _shingle_sets(width), "id long, shingles array<long>"), "sets")
 
     labels = saved(ids.select("id", F.col("id").alias("component")), "labels")
     tested = None
-    turn = without_links = 0
-    while without_links < 2:
-        now = members.join(labels, "id")
+    turn = 0
+    while True:
+        now = _buckets(members.join(labels, "id"), bands, turn)
         rank = F.col("id") if turn == 0 else F.xxhash64("id", "bucket", F.lit(turn))
         hubs = now.groupBy("bucket").agg(
             F.min("component").alias("lo"), F.max("component").alias("hi"),
@@ -152,13 +174,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = saved(pairs, "pairs")
         links = saved(_confirmed(pairs, sets, percent).distinct(), "confirmed")
-        if links.isEmpty():
-            without_links += 1
-        else:
-            without_links = 0
-            moved = connected_components(links).toDF("component", "joined")
-            labels = saved(labels.join(moved, "component", "left").select(
-                "id", F.coalesce("joined", "component").alias("component")), "labels")
+        if turn and links.isEmpty():
+            break
+        moved = connected_components(links).toDF("component", "joined")
+        labels = saved(labels.join(moved, "component", "left").select(
+            "id", F.coalesce("joined", "component").alias("component")), "labels")
         seen = pairs.select("a", "b")
         tested = seen if tested is None else tested.union(seen)
         turn += 1

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrisk.llm.components import connected_components
@@ -116,6 +116,56 @@ def _buckets(sketches: DataFrame, bands: int, turn: int) -> DataFrame:
     return sketches.select("id", "component", "n_shingles", F.explode(keys).alias("bucket"))
 
 
+def _unsettled(members: DataFrame, bands: int) -> DataFrame:
+    """Ids and components from the bands where several components still meet.
+
+    Bands of two rows are left out: their only pair was compared in the first round.
+    """
+    now = _buckets(members, bands, 0)
+    mixed = now.groupBy("bucket").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n")).where("lo < hi and n > 2")
+    return now.join(mixed.select("bucket"), "bucket").select("id", "component").distinct()
+
+
+def _remaining_pairs(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair of different components in ``rest`` (id, component) that can still be similar enough.
+
+    Each set is ordered from its rarest shingle to its most common one. The first shingle that two similar sets
+    share has enough others after it in both, so it lies near the start of both, and only starts are joined. The
+    text that a large family has in common comes last and so brings no pairs if the family is below the limit.
+    """
+    one = sets.join(rest, "id").select("id", "component", F.size("shingles").alias("n"),
+                                       F.xxhash64("id", "shingles").alias("set"), F.explode("shingles").alias("shingle"))
+    common = one.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    order = Window.partitionBy("set").orderBy(F.desc("uses"), F.desc("shingle"))
+    starts = saved(one.join(common, "shingle").withColumn("left", F.row_number().over(order)).where(
+        100 * F.col("left") >= percent * F.col("n")).select("shingle", "id", "component", "n", "left"), "starts")
+    # members of a shingle's largest component needn't meet each other, so a large component costs one row a member
+    largest = starts.groupBy("shingle", "component").agg(F.count("*").alias("rows")).groupBy("shingle").agg(
+        F.max(F.struct("rows", "component")).alias("top"), F.count("*").alias("components")).where("components > 1")
+    starts = saved(starts.join(largest, "shingle").select(
+        "shingle", "id", "component", "n", "left", (F.col("component") == F.col("top.component")).alias("in_largest")), "starts")
+    small = starts.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n")).select(
+        "shingle", F.col("in_largest").alias("side"), *[F.col(c).alias(f"{c}_a") for c in ("id", "component", "n", "left")])
+    sides = F.when(F.col("in_largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    large = starts.select(
+        "shingle", F.explode(sides).alias("side"), *[F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "left")])
+    possible = ((F.col("component_a") != F.col("component_b"))
+                & (F.struct("n_a", "id_a") < F.struct("n_b", "id_b"))
+                & ((100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_a") + F.col("n_b"))))
+    return small.join(large, ["shingle", "side"]).where(possible).select(
+        F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"),
+        F.least("component_a", "component_b").alias("component_a"),
+        F.greatest("component_a", "component_b").alias("component_b")).distinct()
+
+
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (id, component) after the components in ``links`` have become one."""
+    moved = connected_components(links).toDF("component", "joined")
+    return saved(labels.join(moved, "component", "left").select(
+        "id", F.coalesce("joined", "component").alias("component")), "labels")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                     percent: int = 80, bands: int = 32, rows_per_band: int = 4) -> DataFrame:
     """Group documents whose word shingle sets have a Jaccard similarity of ``percent`` or more.
@@ -128,9 +178,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     - Representatives meet in banded buckets. In each bucket that holds several components, one
       member is the hub, and only pairs of the hub with members of other components are
       compared, on full sets. A bucket of n rows so gives less than n pairs.
-    - Rounds with other hubs and narrower buckets follow, until one finds no new link. This also
-      finds links between members that resemble each other but not the hub.
-    - With the defaults, a pair at 80 % meets in no bucket with a probability of 5e-8.
+    - Rounds with other hubs and narrower buckets follow, until one finds no new link. They join most
+      members that resemble each other but not the hub.
+    - Where bands still hold several components, all pairs between these that can reach ``percent`` are
+      compared, so no link depends on the choice of hubs. Their number is small unless a large family lies
+      close to the limit and its members differ in which parts of a common text they keep.
+    - With the defaults, a pair at 80 % shares no band, and is missed, with a probability of 5e-8.
 
     Null and empty texts have no shingles and stay alone. Rows that repeat an id share its
     component. Rows with a null id are returned, linked with nothing. Other columns are ignored.
@@ -176,12 +229,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         links = saved(_confirmed(pairs, sets, percent).distinct(), "confirmed")
         if turn and links.isEmpty():
             break
-        moved = connected_components(links).toDF("component", "joined")
-        labels = saved(labels.join(moved, "component", "left").select(
-            "id", F.coalesce("joined", "component").alias("component")), "labels")
+        labels = _joined(labels, links)
         seen = pairs.select("a", "b")
         tested = seen if tested is None else tested.union(seen)
         turn += 1
+    rest = saved(_unsettled(members.join(labels, "id"), bands), "rest")
+    if not rest.isEmpty():
+        pairs = saved(_remaining_pairs(rest, sets, percent).join(tested, ["a", "b"], "left_anti"), "pairs")
+        labels = _joined(labels, saved(_confirmed(pairs, sets, percent).distinct(), "confirmed"))
     for table in (members, sets):
         discard(table)
 

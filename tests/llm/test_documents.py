@@ -78,6 +78,27 @@ def test_near_duplicates_equal_all_pairs(docs, rows, width):
         assert r["kept"] == (r["doc_id"] == r["component_id"])
 
 
+def test_links_within_a_family_just_below_the_limit(spark):
+    """Invented texts: each replaces 27 words of a common one, and pairs replace 14 of them at the same places."""
+    rng = random.Random(4)
+    texts = []
+    for i in range(200):
+        places = rng.sample(range(400), 27)
+        if i >= 180 and i % 2:
+            places = before[:14] + [p for p in places if p not in before][:13]
+        before = places
+        words = [f"w{k}" for k in range(2004)]
+        for p in places:
+            words[5 * p + 2] = f"own{i}x{p}"
+        texts.append(words)
+    sets = [{tuple(w[k:k + 5]) for k in range(2000)} for w in texts]
+    linked = {(i, j) for j in range(200) for i in range(j) if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])}
+    assert linked == {(i, i + 1) for i in range(180, 200, 2)}
+    docs = spark.createDataFrame([(i, " ".join(w), "en", "", 0) for i, w in enumerate(texts)], SCHEMA)
+    got = {r["doc_id"]: r["component_id"] for r in neardup.near_duplicates(docs).collect()}
+    assert got == {i: i - (i >= 180 and i % 2) for i in range(200)}
+
+
 def test_quality_measures_and_verdicts(docs, rows):
     references = quality.language_references(docs)
     got = {r["doc_id"]: r for r in quality.judge_quality(docs, references).collect()}

@@ -28,45 +28,61 @@ INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd lab
                    "strong sub sup time tt u var wbr img".split())
 #: Elements whose text isn't part of an article.
 ASIDE = frozenset("nav footer aside form menu dialog".split())
-#: Words in a class, id or role that say the same of any element.
+#: Words that say the same of any element if a class, id or role consists of them.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer login menu modal nav navbar navigation newsletter notice pagination popup promo promoted related "
     "replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words that may stand beside those without changing what they say. Others may: "has-sidebar" is no sidebar.
+_PLACES = frozenset("left right top bottom site global primary secondary block box bar list links item section area".split())
+#: Remarks can be longer than the article, so their length doesn't make them part of it.
+_REMARKS = frozenset("comment comments disqus replies".split())
 #: Elements that end an open one of the same kind, unless one of the containers lies between.
 _SELF_CLOSING = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"),
                  "th": ("tr", "table"), "option": ("select",)}
 
 
+def _listed_words(attributes: str) -> set[str]:
+    """The words for asides in classes, ids and roles that consist of nothing else."""
+    found: set[str] = set()
+    for name in " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower().split():
+        words = set(re.findall("[a-z]+", name))
+        if words <= ASIDE_NAMES | _PLACES:
+            found |= words & ASIDE_NAMES
+    return found
+
+
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     if name in ASIDE or name == "header" and not in_article:
         return True
     if not attributes or name in ("html", "body", "main", "article"):
         return False
-    words = re.findall("[a-z]+", " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower())
-    return not ASIDE_NAMES.isdisjoint(words) or bool(_HIDDEN.search(attributes))
+    return bool(_listed_words(attributes) or _HIDDEN.search(attributes))
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """The lines that block elements make of a page: text, characters outside links, whether in an article.
 
-    Text in menus, forms, notices and the like leaves empty lines.
+    Text in menus, forms, notices and the like leaves empty lines, unless the element holds an article or
+    most of the page's text.
     """
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
     text: list[str] = []
-    open_: list[tuple[str, bool, bool]] = []  # element, aside, in an article
+    open_: list[tuple[str, tuple[int, ...], bool]] = []  # element, asides around its text, in an article
+    remarks: list[bool] = []  # per aside
+    whole: set[int] = set()  # asides that hold an article
     plain = links = 0
 
     def close_line() -> None:
         nonlocal plain
-        lines.append((" ".join("".join(text).split()), plain, bool(open_) and open_[-1][2]))
+        lines.append((" ".join("".join(text).split()), plain, *((open_[-1][2], open_[-1][1]) if open_ else (False, ()))))
         text.clear()
         plain = 0
 
     at = 0
     for tag in [*_TAG.finditer(page), None]:
         part = page[at:tag.start() if tag else len(page)]
-        if part and not (open_ and open_[-1][1]):
+        if part:
             part = html.unescape(part)
             text.append(part)
             plain += 0 if links else len(part.strip())
@@ -79,7 +95,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         end = bool(tag["end"] or tag["end2"])
         if name == "a":
             links = 0 if end else 1
-        aside, article = open_[-1][1:] if open_ else (False, False)
+        article = bool(open_) and open_[-1][2]
         if name in INLINE and (end or not tag["attributes"] or not _is_aside(name, tag["attributes"], article)):
             if not (end and any(o[0] == name for o in open_)):
                 continue
@@ -99,11 +115,26 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             if open_[i][0] == name:
                 del open_[i:]
                 break
-        aside, article = open_[-1][1:] if open_ else (False, False)
-        open_.append((name, aside or _is_aside(name, tag["attributes"] or "", article),
-                      article or name in ("article", "main")))
+        asides, article = open_[-1][1:] if open_ else ((), False)
+        attributes = tag["attributes"] or ""
+        if name in ("article", "main"):
+            article = True
+            if not any(remarks[i] for i in asides):
+                whole.update(asides)
+        elif _is_aside(name, attributes, article):
+            asides += len(remarks),
+            remarks.append(not _REMARKS.isdisjoint(_listed_words(attributes)))
+        open_.append((name, asides, article))
     close_line()
-    return lines
+    sizes = [0] * len(remarks)
+    for _, n, _, asides in lines:
+        for i in asides:
+            sizes[i] += n
+    total = sum(n for _, n, _, _ in lines)
+    if any(own and article and not asides for own, _, article, asides in lines):
+        whole.clear()  # the articles in asides are teasers then
+    whole.update(i for i, n in enumerate(sizes) if 2 * n > total and not remarks[i])
+    return [(own, n, article) if whole.issuperset(asides) else ("", 0, article) for own, n, article, asides in lines]
 
 
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:

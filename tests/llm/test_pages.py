@@ -28,6 +28,20 @@ def test_text_between_surge_and_dive():
                                "it. Short. End")
 
 
+@pytest.mark.parametrize("wrapper", ['div class="has-sidebar"', 'div class="page no-sidebar"', 'div id="share-enabled"',
+                                     'div class="sidebar"', "form"])
+def test_wrappers_around_the_text_stay(wrapper):
+    text = "A paragraph that is long enough to stand out from the short lines around it, as articles do."
+    page = f"<body><p>Site</p><{wrapper}><p>{text}</p><div class='sidebar-left'>Aside</div></{wrapper.split()[0]}></body>"
+    assert main_text(page).endswith(text)
+    assert main_text(page.replace("<p>A", "<article><p>A").replace("do.</p>", "do.</p></article>")).endswith(text)
+
+
+def test_teasers_in_a_sidebar_are_no_article():
+    page = "<article><p>The text of the page itself.</p></article><aside><article>Read this too</article></aside>"
+    assert main_text(page) == "The text of the page itself."
+
+
 def test_marked_articles_keep_their_short_lines(spark):
     pages = [(1, None, "<nav>Menu</nav><article><h1>Hi</h1><p>a &amp; b</p><p><a href=x>more</a></article><footer>x</footer>"),
              (2, "u", None), (3, "u", ""), (None, "u", "text"), (5, "u", "<p " * 2000)]

@@ -37,6 +37,7 @@ ASIDE_NAMES = frozenset(
 _PLACES = frozenset("left right top bottom site global primary secondary block box bar list links item section area".split())
 #: Remarks can be longer than the article, so their length doesn't make them part of it.
 _REMARKS = frozenset("comment comments disqus replies".split())
+_NO_WRAPPERS = frozenset("nav footer header menu dialog".split())
 #: Elements that end an open one of the same kind, unless one of the containers lies between.
 _SELF_CLOSING = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"),
                  "th": ("tr", "table"), "option": ("select",)}
@@ -63,13 +64,13 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """The lines that block elements make of a page: text, characters outside links, whether in an article.
 
-    Text in menus, forms, notices and the like leaves empty lines, unless the element holds an article or
-    most of the page's text.
+    Text in menus, forms, notices and the like leaves empty lines. If no article stands outside of them, an
+    element that holds one or most of the page's text is kept as a wrapper.
     """
     lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
     text: list[str] = []
     open_: list[tuple[str, tuple[int, ...], bool]] = []  # element, asides around its text, in an article
-    remarks: list[bool] = []  # per aside
+    apart: list[bool] = []  # per aside, whether it can't be a wrapper around the article
     whole: set[int] = set()  # asides that hold an article
     plain = links = 0
 
@@ -119,47 +120,52 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         attributes = tag["attributes"] or ""
         if name in ("article", "main"):
             article = True
-            if not any(remarks[i] for i in asides):
+            if not any(apart[i] for i in asides):
                 whole.update(asides)
         elif _is_aside(name, attributes, article):
-            asides += len(remarks),
-            remarks.append(not _REMARKS.isdisjoint(_listed_words(attributes)))
+            asides += len(apart),
+            apart.append(name in _NO_WRAPPERS or not _REMARKS.isdisjoint(_listed_words(attributes)))
         open_.append((name, asides, article))
     close_line()
-    sizes = [0] * len(remarks)
+    sizes = [0] * len(apart)
     for _, n, _, asides in lines:
         for i in asides:
             sizes[i] += n
     total = sum(n for _, n, _, _ in lines)
     if any(own and article and not asides for own, _, article, asides in lines):
-        whole.clear()  # the articles in asides are teasers then
-    whole.update(i for i, n in enumerate(sizes) if 2 * n > total and not remarks[i])
+        whole.clear()  # the article stands outside all asides, and those in asides are teasers
+    else:
+        whole.update(i for i, n in enumerate(sizes) if 2 * n > total and not apart[i])
     return [(own, n, article) if whole.issuperset(asides) else ("", 0, article) for own, n, article, asides in lines]
 
 
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     """The text between surge and dive points, joined by single spaces.
 
-    The characters outside links are summed over ``window`` lines from each line on. Text starts to count where
-    the sum rises above ``surge``, and stops where it falls to 0. If the page marks its article, only lines in
-    there count, however short. If no sum is that high, the highest one is the surge.
+    The characters outside links are summed over ``window`` lines with text, from each one on. Text starts to
+    count where the sum rises above ``surge``, and stops where it falls to 0. If no sum is that high, the highest
+    one is the surge. Each line of an article weighs ``surge`` more, so that short ones count there. Sums end where
+    an article begins or ends, and text beside it counts if it has a surge of its own.
     """
-    lines = page_lines(page)
-    marked = any(article and text for text, _, article in lines)
-    weight = np.array([(surge + n) * bool(text and article) if marked else n for text, n, article in lines])
-    sums = np.convolve(weight, np.ones(window, dtype=np.int64))[window - 1:]
-    if not sums.any():
+    lines = [line for line in page_lines(page) if line[0]]
+    weight = np.array([n + surge * article for _, n, article in lines], dtype=np.int64)
+    if not weight.any():
         return ""
-    level, kept, inside, part = min(surge, sums.max() - 1), [], False, []
-    for (text, _, article), own, total in zip(lines, weight, sums):
-        inside = total > 0 if inside else total > level
-        if not inside:
-            part = []
-        elif text and (article or not marked) and (own or kept):
-            part.append(text)  # lines of links alone count only between lines of text
-            if own:
-                kept += part
+    bounds = [0, *(np.flatnonzero(np.diff([article for _, _, article in lines])) + 1).tolist(), len(lines)]
+    sums = [np.convolve(weight[a:b], np.ones(window, dtype=np.int64))[window - 1:] for a, b in zip(bounds, bounds[1:])]
+    level, kept = min(surge, max(s.max() for s in sums) - 1), []
+    for start, totals in zip(bounds, sums):
+        inside, begun, part = False, False, []
+        for (text, _, _), own, total in zip(lines[start:], weight[start:], totals):
+            inside = total > 0 if inside else total > level
+            if not inside:
                 part = []
+            elif own or begun:
+                part.append(text)  # lines of links alone count only between lines of text
+                if own:
+                    begun = True
+                    kept += part
+                    part = []
     return " ".join(kept)
 
 

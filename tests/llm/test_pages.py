@@ -40,6 +40,14 @@ def test_wrappers_around_the_text_stay(wrapper):
 def test_teasers_in_a_sidebar_are_no_article():
     page = "<article><p>The text of the page itself.</p></article><aside><article>Read this too</article></aside>"
     assert main_text(page) == "The text of the page itself."
+    assert main_text(f"{page}<footer>{'Imprint and terms of use. ' * 9}</footer>") == "The text of the page itself."
+
+
+def test_text_beside_a_teaser_and_after_empty_tags_counts():
+    text = "A paragraph that is long enough to stand out from the short lines around it, as articles do."
+    assert main_text(f"<p>Site</p><article>Teaser</article><div><p>{text}</p></div>") == f"Teaser {text}"
+    cells = "<table><tr><td>one</td></tr><tr><td>two</td></tr></table><section><p>three</p></section><section><p>four</p></section>"
+    assert main_text(f"<p>{text}</p>{cells}") == f"{text} one two three four"
 
 
 def test_marked_articles_keep_their_short_lines(spark):

@@ -69,11 +69,11 @@ def _usage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                        common_words: int = 60, least_share: float = 0.01) -> References:
+                        common_words: int = 60, least_chars: int = 10_000) -> References:
     """Learn the usual characters and common words of each language from all documents.
 
-    A language counts if it has ``least_share`` of all characters, which bounds the number of references
-    that reach the driver. Texts without a language are one more group ('').
+    A language counts if it has ``least_chars`` characters, however much text there is in others. Texts without
+    a language are one more group ('').
     """
     usage = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"),
                         F.col(text_col).cast("string").alias("text")).mapInArrow(
@@ -89,7 +89,7 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     for r in rows:
         if r["class"] is not None and r["class"] >= 0:
             sizes[r["lang"]] = sizes.get(r["lang"], 0) + r["n"]
-    languages = sorted(k for k, n in sizes.items() if n and n >= least_share * sum(sizes.values()))
+    languages = sorted(k for k, n in sizes.items() if n and n >= least_chars)
     common = sorted({r["word"] for r in rows if r["word"] is not None and r["lang"] in languages})
     at, lang = {w: i for i, w in enumerate(common)}, {k: i for i, k in enumerate(languages)}
     chars, words = np.zeros((len(languages), len(CLASSES))), np.zeros((len(languages), len(common) + 1))
@@ -177,34 +177,38 @@ def _measured(refs: References):
             exact = split_words(texts)
             code_points = counts.sum(axis=1) - counts[:, 0x80:0xC0].sum(axis=1)
             chars, own = _divergences(refs, _class_counts(counts), split_words(texts, lower=True), n)
+            unknown = ~batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(np.diff(exact.starts).astype(np.int64)),
+                [batch.column(0), pa.array(np.diff(exact.starts).astype(np.int64)),
                  pa.array(code_points - counts[:, list(SPACES)].sum(axis=1)),
                  pa.array(counts[:, list(SYMBOLS)].sum(axis=1)),
                  pa.array([_repeated_lines(t) for t in as_list(texts.cast(pa.binary()))], pa.int64()),
-                 pa.array(_repeated_words(exact, n).astype(np.int64)), pa.array(chars), pa.array(own)],
-                names=[*batch.schema.names[:-1], *MEASURES, "char_distance", "word_distance"])
+                 pa.array(_repeated_words(exact, n).astype(np.int64)), pa.array(chars, mask=unknown),
+                 pa.array(own, mask=unknown)],
+                names=["id", *MEASURES, "char_distance", "word_distance"])
     return run
 
 
 def judge_quality(docs: DataFrame, references: References, id_col: str = "doc_id", text_col: str = "text",
-                  least_words: int = 50, most_repeated: int = 50, char_limit: float = 0.28,
+                  lang_col: str = "lang", least_words: int = 50, most_repeated: int = 50, char_limit: float = 0.28,
                   word_limit: float = 0.40, noise: float = 0.4) -> DataFrame:
     """Measure every document and decide whether it reads like running text of a known language.
 
     Returns the id, the measures, ``char_distance`` and ``word_distance`` (Jensen-Shannon
     distances from the nearest language), ``base_failed`` and ``kept``, one row per input row.
+    The distances are null if the document's own language has no reference: others say nothing about it.
 
     ``base_failed``: fewer than ``least_words`` words, or more than ``most_repeated`` percent of them in
-    repeated runs of three. Of the others, a document is kept if neither distance exceeds its
+    repeated runs of three. Of the others, a document is kept if no distance exceeds its
     limit. Few words give uneven histograms, so the word limit is raised by ``noise`` over the root of
     the number of words. Null and empty texts have measures of 0 and fail. Other columns are ignored.
     """
-    measured = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
+    known = F.coalesce(F.col(lang_col).cast("string"), F.lit("")).isin(references.languages)
+    measured = docs.select(F.col(id_col).alias("id"), known.alias("known"), F.col(text_col).cast("string").alias("text")).mapInArrow(
         _measured(references), schema_of(docs, id_col, ", ".join(f"{m} long" for m in MEASURES)
                                          + ", char_distance double, word_distance double"))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     usual = (F.col("char_distance") <= char_limit) & (
         F.col("word_distance") <= word_limit + noise / F.sqrt(F.greatest("n_words", F.lit(1))))
-    return (measured.withColumn("base_failed", failed).withColumn("kept", ~failed & usual)
+    return (measured.withColumn("base_failed", failed).withColumn("kept", ~failed & F.coalesce(usual, F.lit(True)))
             .withColumnRenamed("id", id_col))

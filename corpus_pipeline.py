@@ -24,7 +24,8 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 def keep_readable(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive or unlike running text of their language."""
-    judged = judge_quality(_whole_rows(docs), language_references(docs), id_col="row")
+    rows = _whole_rows(docs).withColumn("lang", F.col("row.lang"))
+    judged = judge_quality(rows, language_references(docs), id_col="row")
     return judged.where("kept").select("row.*")
 
 

@@ -122,6 +122,21 @@ def test_unusual_characters_are_rejected(spark):
     assert {r["doc_id"] for r in kept} == {r[0] for r in clean}
 
 
+def test_rare_languages_are_judged_by_their_own_text(spark):
+    """Invented texts: a little Russian, and one document of a language that has no other, beside much English."""
+    rng = random.Random(6)
+    russian = "и в не на я что тот быть с а весь это как она по но река камень дом сад".split()
+    greek = "και το να του η της με που την από για είναι στο ποτάμι πέτρα σπίτι".split()
+    rows = [(i, _text(rng, "en", 20000), "en", "", 0) for i in range(40)]
+    rows += [(100 + i, " ".join(rng.choices(russian, k=200)), "ru", "", 0) for i in range(30)]
+    rows += [(200, " ".join(rng.choice(greek) + str(k) for k in range(200)), "el", "", 0),
+             (201, "%% ".join(rng.choices(russian, k=200)), "ru", "", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = {r["doc_id"]: r for r in quality.judge_quality(docs, quality.language_references(docs)).collect()}
+    assert {i for i, r in got.items() if not r["kept"]} == {201}
+    assert got[200]["char_distance"] is None and got[100]["char_distance"] < 0.28
+
+
 def test_toxic_documents_are_found_among_unseen_ones(spark):
     """The insults and their endings are made up for the test."""
     rng = random.Random(2)

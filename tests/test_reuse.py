@@ -19,7 +19,7 @@ def own_copy(sf001):
     dst = tempfile.mkdtemp(prefix="reuse-src-")
     for name in ("providers", "scoring_providers", "beneficiaries", "inpatient_claims",
                  "outpatient_claims"):
-        shutil.copy(os.path.join(sf001, f"{name}.parquet"), dst)
+        shutil.copyfile(os.path.join(sf001, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
     return dst
 
 

@@ -24,7 +24,7 @@ def _staged_copy(src: str, parts: int) -> str:
     """A folder with the five tables, claims split into ``parts`` files each."""
     dst = tempfile.mkdtemp(prefix="stream-src-")
     for t in ("providers", "scoring_providers", "beneficiaries"):
-        shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(dst, f"{t}.parquet"))
+        shutil.copyfile(os.path.join(src, f"{t}.parquet"), os.path.join(dst, f"{t}.parquet"))
     for t in ("inpatient_claims", "outpatient_claims"):
         table = pq.read_table(os.path.join(src, f"{t}.parquet"))
         folder = os.path.join(dst, f"{t}.parquet")

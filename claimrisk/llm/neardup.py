@@ -16,7 +16,7 @@ from claimrisk.llm.words import mix, shingle_hashes, slices, split_words
 _NONE = np.uint64(2**64 - 1)
 
 #: Buckets of three bands that a document enters in each later round, per band.
-BUCKETS_PER_BAND = 4
+BUCKETS_PER_BAND = 1
 
 
 def one_permutation_signatures(row: np.ndarray, key: np.ndarray, n_rows: int, bins: int) -> np.ndarray:
@@ -88,6 +88,22 @@ def _shingle_sets(width: int):
     return run
 
 
+def _only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with an id of ``ids``, and few others, without a shuffle of ``docs``.
+
+    A table of bits marks the hashed ids. It has eight bits an id, up to 8 MB; where more ids share it,
+    more other rows pass, for the following join to drop.
+    """
+    words = min(2**20, max(1, ids.count() // 8))
+
+    own = F.xxhash64("id", F.lit("mark"))
+    word, bit = F.pmod(own, F.lit(words)), F.shiftrightunsigned(own, 58).cast("int")
+    marks = ids.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("mark")).groupBy(
+        "word").agg(F.bit_or("mark").alias("bits"))
+    found = docs.withColumn("word", word).join(F.broadcast(marks), "word")
+    return found.where(F.getbit("bits", bit) == 1).select(*docs.columns)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
@@ -143,8 +159,9 @@ def _remaining_pairs(rest: DataFrame, sets: DataFrame, percent: int) -> DataFram
     # members of a shingle's largest component needn't meet each other, so a large component costs one row a member
     largest = starts.groupBy("shingle", "component").agg(F.count("*").alias("rows")).groupBy("shingle").agg(
         F.max(F.struct("rows", "component")).alias("top"), F.count("*").alias("components")).where("components > 1")
-    starts = saved(starts.join(largest, "shingle").select(
+    all_starts, starts = starts, saved(starts.join(largest, "shingle").select(
         "shingle", "id", "component", "n", "left", (F.col("component") == F.col("top.component")).alias("in_largest")), "starts")
+    discard(all_starts)
     small = starts.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n")).select(
         "shingle", F.col("in_largest").alias("side"), *[F.col(c).alias(f"{c}_a") for c in ("id", "component", "n", "left")])
     sides = F.when(F.col("in_largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
@@ -160,10 +177,13 @@ def _remaining_pairs(rest: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
 
 def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``labels`` (id, component) after the components in ``links`` have become one."""
+    """``labels`` (id, component) after the components in ``links`` have become one; replaces both tables."""
     moved = connected_components(links).toDF("component", "joined")
-    return saved(labels.join(moved, "component", "left").select(
+    joined = saved(labels.join(moved, "component", "left").select(
         "id", F.coalesce("joined", "component").alias("component")), "labels")
+    discard(labels)
+    discard(links)
+    return joined
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -202,8 +222,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ids = buckets.join(shared.select("bucket"), "bucket").select("id").distinct()
     members = saved(copies.withColumnRenamed("first_id", "id").select("id", "n_shingles", "bands").join(ids, "id"),
                     "members")
-    ids = members.select("id")
-    sets = saved(texts.join(ids, "id", "left_semi").mapInArrow(
+    ids = saved(members.select("id").distinct(), "ids")
+    sets = saved(_only_ids(texts, ids).join(ids, "id", "left_semi").mapInArrow(
         _shingle_sets(width), "id long, shingles array<long>"), "sets")
 
     labels = saved(ids.select("id", F.col("id").alias("component")), "labels")
@@ -237,13 +257,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if not rest.isEmpty():
         pairs = saved(_remaining_pairs(rest, sets, percent).join(tested, ["a", "b"], "left_anti"), "pairs")
         labels = _joined(labels, saved(_confirmed(pairs, sets, percent).distinct(), "confirmed"))
-    for table in (members, sets):
-        discard(table)
 
     groups = copies.select(*content, "first_id").join(
         labels.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         *content, F.coalesce("component", "first_id").alias("component"))
     found = sketches.drop("bands").join(groups, content, "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-    return found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
-                        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
+    result = saved(found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
+                                F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")), "duplicates")
+    for table in (sketches, copies, members, sets, ids, labels, rest, tested):
+        discard(table)
+    return result

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrisk.llm.storage import schema_of
-from claimrisk.llm.words import Words, as_list, mix, slices, split_words
+from claimrisk.llm.words import Words, as_list, mix, slices, split_words, with_text
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
@@ -169,10 +169,10 @@ def _repeated_lines(text: bytes) -> int:
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _measured(refs: References):
+def _measured(refs: References, texts_of: Callable[[pa.RecordBatch], pa.Array]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            n, texts = batch.num_rows, pc.fill_null(batch.column(batch.num_columns - 1), "")
+            n, texts = batch.num_rows, pc.fill_null(texts_of(batch), "")
             counts = _byte_counts(texts)
             exact = split_words(texts)
             code_points = counts.sum(axis=1) - counts[:, 0x80:0xC0].sum(axis=1)
@@ -204,8 +204,9 @@ def judge_quality(docs: DataFrame, references: References, id_col: str = "doc_id
     the number of words. Null and empty texts have measures of 0 and fail. Other columns are ignored.
     """
     known = F.coalesce(F.col(lang_col).cast("string"), F.lit("")).isin(references.languages)
-    measured = docs.select(F.col(id_col).alias("id"), known.alias("known"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        _measured(references), schema_of(docs, id_col, ", ".join(f"{m} long" for m in MEASURES)
+    rows, texts_of = with_text(docs, id_col, text_col, known.alias("known"))
+    measured = rows.mapInArrow(
+        _measured(references, texts_of), schema_of(docs, id_col, ", ".join(f"{m} long" for m in MEASURES)
                                          + ", char_distance double, word_distance double"))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     usual = (F.col("char_distance") <= char_limit) & (

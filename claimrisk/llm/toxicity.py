@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.llm.storage import schema_of
-from claimrisk.llm.words import as_list, slices, split_words
+from claimrisk.llm.words import as_list, slices, split_words, with_text
 
 _MARKS = b".,;:!?\"'()[]%&*$#|<>-"
 #: Bytes of a word's beginning that count as features of their own, beside the whole word.
@@ -190,6 +190,7 @@ def score_toxicity(docs: DataFrame, chain: Sequence[Link], id_col: str = "doc_id
     Whole texts are scored. Null and empty texts get the base rates and no category. Other columns
     are ignored, and ids may be null or repeat.
     """
+    rows, texts_of = with_text(docs, id_col, text_col)
     known = np.unique(np.concatenate([link.features for link in chain] or [np.zeros(0, dtype=np.uint64)]))
     table = np.zeros((len(known), len(chain)))
     for i, link in enumerate(chain):
@@ -198,10 +199,11 @@ def score_toxicity(docs: DataFrame, chain: Sequence[Link], id_col: str = "doc_id
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             n = batch.num_rows
-            row, feature = _document_features(batch.column(1), known)
+            texts = texts_of(batch)
+            row, feature = _document_features(texts, known)
             feature = feature.astype(np.int64)
             odds, out = np.zeros((n, 0)), []
-            blank = np.bincount(split_words(batch.column(1)).owner, minlength=n) == 0
+            blank = np.bincount(split_words(texts).owner, minlength=n) == 0
             for i, link in enumerate(chain):
                 p = _sigmoid(np.bincount(row, weights=table[feature, i], minlength=n) + odds @ link.earlier + link.bias)
                 odds = np.column_stack([odds, _logit(p)])
@@ -210,5 +212,4 @@ def score_toxicity(docs: DataFrame, chain: Sequence[Link], id_col: str = "doc_id
 
     names = [f"{kind}_{link.category}" for link in chain for kind in ("p", "is")]
     types = ", ".join(f"`{x}` {'double' if x.startswith('p_') else 'boolean'}" for x in names)
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        run, schema_of(docs, id_col, types)).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, schema_of(docs, id_col, types)).withColumnRenamed("id", id_col)

@@ -2,18 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: Rows handled at once inside a task; bounds the memory of the word arrays.
 SLICE_ROWS = 1000
 
 
+def with_text(docs: DataFrame, id_col: str, text_col: str,
+              *more: Column) -> tuple[DataFrame, Callable[[pa.RecordBatch], pa.Array]]:
+    """The columns ``id``, ``more`` and ``text`` for a Python step, and how that step finds the texts.
+
+    If the text is a field of the id column, as in ``row.text``, it isn't sent a second time.
+    """
+    own = F.col(id_col).alias("id")
+    if text_col.startswith(f"{id_col}."):
+        field = text_col[len(id_col) + 1:]
+        return docs.select(own, *more), lambda batch: batch.column(0).field(field).cast(pa.string())
+    text = F.col(text_col).cast("string").alias("text")
+    return docs.select(own, *more, text), lambda batch: batch.column(batch.num_columns - 1)
+
+
 def as_list(column: pa.Array) -> list:
     """The texts or bytes of a column as Python objects, several times as fast as ``to_pylist``."""
     return column.to_numpy(zero_copy_only=False).tolist()

@@ -18,30 +18,31 @@ from claimrisk.llm.toxicity import fit_chain, score_toxicity
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
-    """Rows as one column beside their text: operators hand it on, which saves a join by id."""
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
+    """Rows as one column, which operators hand on: that saves a join by id."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive or unlike running text of their language."""
     rows = _whole_rows(docs).withColumn("lang", F.col("row.lang"))
-    judged = judge_quality(rows, language_references(docs), id_col="row")
+    judged = judge_quality(rows, language_references(docs), id_col="row", text_col="row.text")
     return judged.where("kept").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the classifier chain finds toxic."""
     chain = fit_chain(docs, toxicity_labels(spark, source_dir), ["unreadable", "toxic"])
-    return score_toxicity(_whole_rows(docs), chain, id_col="row").where("not is_toxic").select("row.*")
+    return score_toxicity(_whole_rows(docs), chain, id_col="row", text_col="row.text").where("not is_toxic").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles.
 
-    Rows that repeat an id count as one document; rows without an id all stay.
+    Rows that repeat both id and text count as one document. If texts differ under one id, all of them stay
+    when any is kept. Rows without an id all stay.
     """
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    copies = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept")
+    named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
     return named.select(*docs.columns).union(docs.where("doc_id is null"))
 
 

@@ -1,9 +1,9 @@
-"""Classifiers on the provider feature matrix, as MLlib pipelines.
+"""Classifiers on the provider feature matrix.
 
-Every model is a ``PipelineModel`` of a ``VectorAssembler`` (whose
-``inputCols`` record the feature names in matrix order) and one classifier.
-Fitting is distributed by MLlib: each optimiser step or tree level is a Spark
-job over the cached training rows. Only model parameters reach the driver.
+Logistic regression and random forests are MLlib pipelines of a ``VectorAssembler`` (whose
+``inputCols`` record the feature names in matrix order) and one classifier. Boosted trees come
+from ``boosting``. Each optimiser step or tree level is a Spark job over the training rows, and
+only model parameters reach the driver.
 """
 
 from __future__ import annotations
@@ -13,15 +13,12 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimrisk.operators.boosting import BoostedTrees, Growth
 from claimrisk.operators.scoring import class_one_probability
 
 log = logging.getLogger("claimrisk")
@@ -29,10 +26,10 @@ log = logging.getLogger("claimrisk")
 FEATURES_COL = "features"
 LABEL_COL = "_label"
 
-# Boosting presets: 70 trees of depth 5 with learning rate 0.05.
-BOOSTED_TREES = 70
-BOOSTED_DEPTH = 5
-BOOSTED_RATE = 0.05
+#: Boosted trees that grow leaf by leaf, for weighted rows.
+LEAFWISE = Growth()
+#: Boosted trees with a least gain per split and shrunken leaves.
+LEAST_GAIN = Growth(least_gain=0.05, l2=1.0, least_hessian=1.0, least_rows=1, most_leaves=32)
 SEED = 42
 
 
@@ -95,37 +92,6 @@ def coefficient_ranking(spark: SparkSession, model: PipelineModel,
     return df.orderBy(F.desc("abs_Coefficients"), "position").drop("position")
 
 
-def fit_boosted(train: DataFrame, features: Sequence[str], label: str,
-                weight: str | None = None, min_info_gain: float = 0.0,
-                trees: int = BOOSTED_TREES, depth: int = BOOSTED_DEPTH,
-                rate: float = BOOSTED_RATE, seed: int = SEED) -> PipelineModel:
-    """Gradient-boosted trees with logistic loss, optionally class-weighted."""
-    train = _prepare(train, label)
-    gbt = GBTClassifier(featuresCol=FEATURES_COL, labelCol=LABEL_COL, maxIter=trees,
-                        maxDepth=depth, stepSize=rate, minInfoGain=min_info_gain,
-                        maxBins=64, seed=seed, cacheNodeIds=True, checkpointInterval=10)
-    if weight is not None:
-        gbt.setWeightCol(weight)
-    model = Pipeline(stages=[_assembler(features), gbt]).fit(train)
-    train.unpersist()
-    return model
-
-
-def min_gain_for_trees(gamma: float, n_rows: int, positive_share: float) -> float:
-    """Map a second-order booster's minimum split loss to MLlib's ``minInfoGain``.
-
-    A second-order booster's gain is ½ · (between-group sum of squared
-    gradients) / hessian, summed over rows; MLlib's gain is the variance
-    reduction per row of pseudo-residuals, which are four times the gradient
-    in every tree after the first. With the hessian near π(1 − π) at the base
-    rate π, the same split threshold at the root is 2 · 4² · π(1 − π) · γ / n.
-    MLlib compares the gain per row of the *node*, so below the root the one
-    value lets through splits that the other booster would refuse.
-    """
-    h = max(positive_share * (1.0 - positive_share), 1e-6)
-    return 32.0 * h * gamma / max(n_rows, 1)
-
-
 def fit_random_forest(train: DataFrame, features: Sequence[str], label: str,
                       trees: int = 100, depth: int = 8, seed: int = SEED) -> PipelineModel:
     train = _prepare(train, label)
@@ -137,13 +103,11 @@ def fit_random_forest(train: DataFrame, features: Sequence[str], label: str,
     return model
 
 
-def score(model: PipelineModel, df: DataFrame, threshold: float = 0.5) -> DataFrame:
+def score(model: PipelineModel | BoostedTrees, df: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Add ``p`` (class-1 probability) and ``pred`` (1 when p exceeds the threshold)."""
-    out = class_one_probability(model.transform(df))
-    out = out.drop(FEATURES_COL, "rawPrediction", "probability", "prediction")
+    if isinstance(model, BoostedTrees):
+        out = df.withColumn("p", model.probability(df.sparkSession))
+    else:
+        out = class_one_probability(model.transform(df))
+        out = out.drop(FEATURES_COL, "rawPrediction", "probability", "prediction")
     return out.withColumn("pred", (F.col("p") > F.lit(threshold)).cast("int"))
-
-
-def model_features(model: PipelineModel) -> list[str]:
-    """Feature names, in order, that a fitted pipeline expects."""
-    return list(model.stages[0].getInputCols())

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from claimrisk.operators import outliers as O
 from claimrisk.operators import scaling as S
 from claimrisk.operators import scoring as SC
 from claimrisk.operators import treeshap as TS
+from claimrisk.operators.boosting import BoostedTrees, Growth, fit_boosted_trees
 from claimrisk.operators.split import class_weights, stratified_split
 from claimrisk.plans import preparation as P
 from claimrisk.schema import FEATURE_NAMES, KEY, LABEL
@@ -30,7 +32,6 @@ from claimrisk.sources import tables as T
 log = logging.getLogger("claimrisk")
 
 CLASS_WEIGHTS = {0: 0.1, 1: 0.9}
-MIN_SPLIT_LOSS = 0.05
 METRIC_COLUMNS = ("model", "split", "metric", "value")
 
 _MODELS: dict[tuple[str, str, str], object] = {}
@@ -142,17 +143,22 @@ def weighted_model_dir(spark: SparkSession, source_dir: str) -> str:
     return f"{_dir(spark, source_dir)}/models/weighted_boosted"
 
 
-def weighted_boosted_model(spark: SparkSession, source_dir: str) -> PipelineModel:
+def _fit_boosted(spark: SparkSession, source_dir: str, how: Growth) -> BoostedTrees:
+    train = class_weights(_train(spark, source_dir), LABEL, CLASS_WEIGHTS, "weight")
+    return fit_boosted_trees(train, FEATURE_NAMES, LABEL, [how])[0]
+
+
+def weighted_boosted_model(spark: SparkSession, source_dir: str) -> BoostedTrees:
     """The deployed model: class-weighted boosted trees, saved under the work folder.
 
     Once saved, any application loads it instead of fitting it again.
     """
     def build():
-        if T.is_complete(spark, weighted_model_dir(spark, source_dir)):
-            return PipelineModel.load(weighted_model_dir(spark, source_dir))
-        train = class_weights(_train(spark, source_dir), LABEL, CLASS_WEIGHTS, "weight")
-        model = MD.fit_boosted(train, FEATURE_NAMES, LABEL, weight="weight")
-        model.write().overwrite().save(weighted_model_dir(spark, source_dir))
+        path = weighted_model_dir(spark, source_dir)
+        if T.is_complete(spark, path):
+            return BoostedTrees.load(spark, path)
+        model = _fit_boosted(spark, source_dir, replace(MD.LEAFWISE, weight="weight"))
+        model.save(spark, path)
         return model
     return _cached(spark, source_dir, "weighted_boosted", build)
 
@@ -170,18 +176,14 @@ def train_weighted_boosted_model(spark: SparkSession, source_dir: str) -> DataFr
                    _scores(spark, source_dir, "weighted_boosted", weighted_boosted_model))
 
 
-def unweighted_boosted_model(spark: SparkSession, source_dir: str) -> PipelineModel:
-    return _cached(spark, source_dir, "unweighted_boosted", lambda: MD.fit_boosted(
-        _train(spark, source_dir), FEATURE_NAMES, LABEL))
+def unweighted_boosted_model(spark: SparkSession, source_dir: str) -> BoostedTrees:
+    return _cached(spark, source_dir, "unweighted_boosted", lambda: _fit_boosted(
+        spark, source_dir, MD.LEAFWISE))
 
 
-def min_gain_boosted_model(spark: SparkSession, source_dir: str) -> PipelineModel:
-    def build():
-        train = _train(spark, source_dir)
-        stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("pi")).head()
-        gain = MD.min_gain_for_trees(MIN_SPLIT_LOSS, stats["n"], stats["pi"] or 0.0)
-        return MD.fit_boosted(train, FEATURE_NAMES, LABEL, min_info_gain=gain)
-    return _cached(spark, source_dir, "min_gain_boosted", build)
+def min_gain_boosted_model(spark: SparkSession, source_dir: str) -> BoostedTrees:
+    return _cached(spark, source_dir, "min_gain_boosted", lambda: _fit_boosted(
+        spark, source_dir, MD.LEAST_GAIN))
 
 
 def train_min_gain_boosted_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -267,7 +269,7 @@ def model_roc_and_pr_curves(spark: SparkSession, source_dir: str) -> DataFrame:
 MODEL_DIR_CONF = "claimrisk.model.dir"
 
 
-def load_deployed_model(spark: SparkSession, source_dir: str) -> tuple[PipelineModel, str]:
+def load_deployed_model(spark: SparkSession, source_dir: str) -> tuple[BoostedTrees, str]:
     """The saved deployed model and its path.
 
     With ``claimrisk.model.dir`` set, that is the model saved there, and no labelled
@@ -277,7 +279,7 @@ def load_deployed_model(spark: SparkSession, source_dir: str) -> tuple[PipelineM
     if not path:
         weighted_boosted_model(spark, source_dir)
         path = weighted_model_dir(spark, source_dir)
-    return PipelineModel.load(path), path
+    return BoostedTrees.load(spark, path), path
 
 
 def _deployed_dir(spark: SparkSession, source_dir: str, model_path: str) -> str:
@@ -289,9 +291,9 @@ def save_and_reload_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score the scoring matrix with the fitted model and with a copy reloaded in a new session."""
     model = weighted_boosted_model(spark, source_dir)
     path = f"{_dir(spark, source_dir)}/models/weighted_boosted_copy"
-    model.write().overwrite().save(path)
-    reloaded = PipelineModel.read().session(spark.newSession()).load(path)
-    features = MD.model_features(reloaded)
+    model.save(spark, path)
+    reloaded = BoostedTrees.load(spark.newSession(), path)
+    features = reloaded.features
     if features != list(FEATURE_NAMES):
         raise ValueError("reloaded model lost the feature order")
     aligned = SC.align_features(P.scoring_matrix(spark, source_dir), features)
@@ -309,7 +311,7 @@ def score_new_providers(spark: SparkSession, source_dir: str) -> DataFrame:
     model, path = load_deployed_model(spark, source_dir)
 
     def build() -> DataFrame:
-        aligned = SC.align_features(P.scoring_matrix(spark, source_dir), MD.model_features(model))
+        aligned = SC.align_features(P.scoring_matrix(spark, source_dir), model.features)
         return SC.predictions_from_probability(MD.score(model, aligned), "p")
     return T.materialize(
         spark, f"{_deployed_dir(spark, source_dir, path)}/provider_scores", build)
@@ -325,7 +327,7 @@ def rank_suspicious_providers(spark: SparkSession, source_dir: str) -> DataFrame
 def _explained(spark: SparkSession, source_dir: str) -> tuple[DataFrame, float]:
     """The explanations of the test split and the base value, written once per model."""
     model, path = load_deployed_model(spark, source_dir)
-    features = MD.model_features(model)
+    features = model.features
     dest = f"{_deployed_dir(spark, source_dir, path)}/explanations"
 
     def build() -> DataFrame:
@@ -334,7 +336,7 @@ def _explained(spark: SparkSession, source_dir: str) -> tuple[DataFrame, float]:
                 .dropDuplicates([KEY]))
         aligned = SC.align_features(test, features)
         scored = MD.score(model, aligned).withColumnRenamed("p", "predicted_fraud_prob")
-        shap, base = TS.shap_table(spark, model, path, scored, KEY, keep=["predicted_fraud_prob"])
+        shap, base = TS.shap_table(spark, model, scored, KEY, keep=["predicted_fraud_prob"])
         log.info("attribution base value (log-odds): %.6f", base)
         spark.createDataFrame([(float(base),)], "base_value double").write.mode(
             "overwrite").parquet(f"{dest}_base")
@@ -415,12 +417,12 @@ def investigation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     Attributions are computed only for the ranked providers (at most 100 rows),
     so the report costs no more than the ranking itself.
     """
-    model, path = load_deployed_model(spark, source_dir)
-    features = MD.model_features(model)
+    model, _ = load_deployed_model(spark, source_dir)
+    features = model.features
     ranked = rank_suspicious_providers(spark, source_dir)
     matrix = (P.scoring_matrix(spark, source_dir).distinct()
               .join(F.broadcast(ranked.select(KEY)), KEY, "left_semi"))
-    shap, _ = TS.shap_table(spark, model, path, SC.align_features(matrix, features), KEY)
+    shap, _ = TS.shap_table(spark, model, SC.align_features(matrix, features), KEY)
     reasons = shap.select(KEY, X.top_reason_column(features).alias("top_reason"))
     headline = matrix.select(KEY, "IP_Claim_Count", "OP_Claim_Count",
                              "Avg_IP_InscClaimAmtReimbursed", "Total_Beneficiaries")

@@ -9,12 +9,12 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from claimrisk.operators import models as MD
 from claimrisk.operators import outliers as O
 from claimrisk.operators import treeshap as TS
+from claimrisk.operators.boosting import Growth, fit_boosted_trees
 from claimrisk.operators.split import split_quotas, stratified_split
 
 
@@ -69,56 +69,43 @@ def test_quotas_sum_to_test_size():
     assert sum(q.values()) == math.ceil(0.2 * 11)
 
 
-def _expected_value(nodes, nid, x, known):
-    node = nodes.loc[nid]
-    if int(node["left"]) < 0:
-        return float(node["prediction"])
-    f, thr = int(node["feature"]), float(node["threshold"][0])
-    left, right = int(node["left"]), int(node["right"])
+def _expected_value(tree, node, x, known):
+    f = tree.feature[node]
+    if f < 0:
+        return tree.value[node]
+    left, right = 2 * node + 1, 2 * node + 2
     if f in known:
-        return _expected_value(nodes, left if x[f] <= thr else right, x, known)
-    cover = float(node["cover"])
-    return (float(nodes.loc[left, "cover"]) / cover * _expected_value(nodes, left, x, known)
-            + float(nodes.loc[right, "cover"]) / cover * _expected_value(nodes, right, x, known))
+        return _expected_value(tree, left if x[f] <= tree.threshold[node] else right, x, known)
+    return sum(tree.cover[child] / tree.cover[node] * _expected_value(tree, child, x, known)
+               for child in (left, right))
 
 
-def _brute_force(trees, weights, x, k):
+def _brute_force(trees, x, k):
     phi = np.zeros(k)
     for i in range(k):
         others = [j for j in range(k) if j != i]
         for size in range(k):
             for s in itertools.combinations(others, size):
                 w = math.factorial(size) * math.factorial(k - size - 1) / math.factorial(k)
-                with_i = sum(2 * weights[t] * _expected_value(nd, 0, x, set(s) | {i})
-                             for t, nd in trees.items())
-                without = sum(2 * weights[t] * _expected_value(nd, 0, x, set(s))
-                              for t, nd in trees.items())
-                phi[i] += w * (with_i - without)
+                phi[i] += w * sum(_expected_value(t, 0, x, set(s) | {i}) - _expected_value(t, 0, x, set(s))
+                                  for t in trees)
     return phi
 
 
-def test_tree_attributions_exact(spark, tmp_path):
+def test_tree_attributions_exact(spark):
     df, x, _ = _synthetic(spark, n=300)
     feats = ["a", "b", "c", "d"]
-    model = MD.fit_boosted(df, feats, "y", trees=4, depth=3, rate=0.3)
-    path = str(tmp_path / "gbt")
-    model.write().overwrite().save(path)
-    model = PipelineModel.load(path)
-    table, base = TS.shap_table(spark, model, path, df.select("key", *feats), "key")
+    model, = fit_boosted_trees(df, feats, "y", [Growth(trees=4, depth=3, rate=0.3)])
+    table, base = TS.shap_table(spark, model, df.select("key", *feats), "key")
     got = table.orderBy("key").toPandas()
-    probs = MD.score(model, df).orderBy("key").select("p").toPandas()["p"].to_numpy()
     phi = got[[f"shap_{f}" for f in feats]].to_numpy()
     # Additivity: base value plus contributions gives the class-1 log-odds.
-    assert np.allclose(base + phi.sum(axis=1), np.log(probs / (1 - probs)), atol=1e-6)
-    trees = TS.read_trees(spark, TS.boosted_stage_dir(model, path))
-    weights = model.stages[-1].treeWeights
+    assert np.allclose(base + phi.sum(axis=1), model.log_odds(x), atol=1e-9)
     for row in range(5):
-        expected = _brute_force(trees, weights, x[row], 4)
-        assert np.allclose(phi[row], expected, atol=1e-9)
-    used = {int(f) for nd in trees.values() for f in nd["feature"] if f >= 0}
-    for j, f in enumerate(feats):
-        if j not in used:
-            assert np.allclose(phi[:, j], 0.0)
+        assert np.allclose(phi[row], _brute_force(model.trees, x[row], 4), atol=1e-9)
+    used = {int(f) for t in model.trees for f in t.feature if f >= 0}
+    for j in set(range(4)) - used:
+        assert np.allclose(phi[:, j], 0.0)
 
 
 def test_isolation_forest_ranks_planted_outliers_first(spark):

@@ -14,7 +14,9 @@ from claimrisk.llm.neardup import near_duplicates
 from claimrisk.llm.neighbours import nearest_neighbours
 from claimrisk.llm.packing import pack_documents
 from claimrisk.llm.quality import judge_quality, language_references
+from claimrisk.llm.ranked_search import search
 from claimrisk.llm.storage import shared_path
+from claimrisk.llm.token_counts import count_tokens
 from claimrisk.llm.toxicity import fit_chain, score_toxicity
 from claimrisk.llm.urls import Rule, judge_urls
 from claimrisk.llm.warc import read_warc, write_warc
@@ -107,3 +109,13 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log-probability of every document; a tenth of them, by their ids' checksum, is held out of training."""
     return score_texts(table(spark, source_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
+
+
+def item_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by its words."""
+    return search(table(spark, source_dir, "benchmark"), table(spark, source_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a context window."""
+    return count_tokens(table(spark, source_dir, "documents"), tokenizer_file(WORD_TOKENIZER))

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from claimrisk.llm.storage import saved
 from claimrisk.llm.words import as_list
 
-BLOCK = 48
+BLOCK = 24
 SPACES = " \t\n\v\f\r"
 #: What is wrong with a turn; blank and repeated turns have to go.
 SOUND, TRUNCATED, BLANK, DUPLICATE = range(4)

@@ -36,10 +36,10 @@ def class_one_probability(scored: DataFrame, probability: str = "probability") -
 
 
 def predictions_from_probability(df: DataFrame, p: str = "p", threshold: float = 0.5,
-                                 key: str = KEY) -> DataFrame:
+                                 key: str = KEY, keep: Sequence[str] = ()) -> DataFrame:
     """``predictions`` from the unrounded probability, then the rounded ``Fraud_Probability``."""
     return df.select(
-        F.col(key),
+        F.col(key), *keep,
         (F.col(p) > F.lit(threshold)).cast("int").alias("predictions"),
         round_half_up(F.col(p), 3).alias("Fraud_Probability"))
 

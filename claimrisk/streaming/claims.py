@@ -17,21 +17,23 @@ Sinks are exactly-once in two ways:
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimrisk.functions.columns import iso_date, nan_to_null, null_tokens
 from claimrisk.operators import clean as C
-from claimrisk.operators import features as FT
+from claimrisk.operators import partials as PP
+from claimrisk.operators.models import score
+from claimrisk.operators.scoring import predictions_from_probability
+from claimrisk.plans.training import load_deployed_model
 from claimrisk.schema import EXPECTED_COLUMNS, FEATURES, KEY, LABEL, feature_type
 from claimrisk.sources import tables as T
 
 CLAIM_TABLES = {"inpatient": "inpatient_claims", "outpatient": "outpatient_claims"}
-CLAIM_BUCKETS = 64
-CLAIM_PARTS = 8
 COMPACT_EVERY = 20
 FILES_PER_BATCH = 1000
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -152,6 +154,16 @@ class UpdateLog:
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def _started(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query that keeps its state on disk; other streams of the session keep their settings."""
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
+
+
 def _upsert_stream(stream: DataFrame, log: UpdateLog, checkpoint: str,
                    transform: Callable[[DataFrame, int], DataFrame] | None = None,
                    mode: str = "update") -> None:
@@ -159,17 +171,8 @@ def _upsert_stream(stream: DataFrame, log: UpdateLog, checkpoint: str,
         rows = transform(batch, batch_id) if transform else batch
         log.write(rows, batch_id)
 
-    writer = (stream.writeStream.outputMode(mode).foreachBatch(sink)
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    # A query takes its settings when it starts; other streams of the session keep theirs.
-    spark = stream.sparkSession
-    before = spark.conf.get(STATE_STORE_CONF)
-    spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
-    try:
-        q = writer.start()
-    finally:
-        spark.conf.set(STATE_STORE_CONF, before)
-    _run(q)
+    _run(_started(stream.writeStream.outputMode(mode).foreachBatch(sink)
+                  .option("checkpointLocation", checkpoint).trigger(availableNow=True), stream.sparkSession))
 
 
 # ------------------------------------------------------------- clean claims
@@ -265,78 +268,94 @@ def stream_daily_claim_volume(spark: SparkSession, source_dir: str,
     return log.read(spark).select("claim_type", "day", "claims", "total_reimbursed")
 
 
-# ------------------------------------------------------- incremental matrix
+# ------------------------------------------------------- features kept current
+
+
+def _follow_features(spark: SparkSession, source_dir: str, name: str,
+                     replace_rows: Callable[[DataFrame, int], None]) -> None:
+    """Keep provider features current as claims arrive, and hand on those of every batch's providers.
+
+    The state store remembers which claims and patients each provider had, so that only new ones count. A batch
+    adds its partial results to those of its providers, which are kept in a table, and never reads earlier claims.
+    """
+    out, ckpt = _stream_dir(spark, source_dir, name)
+    benf = C.clean_beneficiaries(T.read_input(spark, source_dir, "beneficiaries"), "keep")
+    partials = UpdateLog(f"{out}/partials", PP.PARTIAL_KEYS)
+    clean = {kind: C.clean_claims(claims_stream(spark, source_dir, table), kind)
+             for kind, table in CLAIM_TABLES.items()}
+    ids = PP.claim_ids(clean["inpatient"], "inpatient").union(PP.claim_ids(clean["outpatient"], "outpatient"))
+    arriving = ids.dropDuplicates([KEY, "item", "id"]).withColumn("kind", F.lit("id"))
+    for kind, rows in clean.items():
+        arriving = arriving.unionByName(rows.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        new = PP.id_partials(batch.where("kind = 'id'").select(KEY, "item", "id"), benf)
+        for kind in CLAIM_TABLES:
+            new = new.union(PP.claim_partials(batch.where(F.col("kind") == kind), kind))
+        touched = batch.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+        if batch_id > 0:
+            before = partials.read(spark, upto=batch_id - 1).join(touched, KEY, "left_semi")
+            new = new.unionByName(before)
+        partials.write(PP.merge_partials(new), batch_id)
+        now = spark.read.parquet(f"{partials.path}/batch_id={batch_id}")
+        replace_rows(touched.join(PP.features_from_partials(now), KEY, "left"), batch_id)
+        batch.unpersist()
+
+    _run(_started(arriving.writeStream.outputMode("append").foreachBatch(sink)
+                  .option("checkpointLocation", ckpt).trigger(availableNow=True), spark))
+
+
+def _filled(df: DataFrame) -> list[F.Column]:
+    """All features, with 0 where a provider has no value."""
+    return [F.coalesce(F.col(f.name) if f.name in df.columns else F.lit(None), F.lit(0)).cast(feature_type(f)).alias(f.name)
+            for f in FEATURES]
 
 
 def incremental_feature_matrix_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keep the training matrix current as claims arrive, replacing touched providers.
-
-    Each batch appends its clean claims to per-type claim tables (one folder
-    per batch, replaced on retry, partitioned by a hash bucket of Provider),
-    then recomputes the full feature rows of only the providers that batch
-    touched, from all claims received so far in their buckets, and upserts
-    them by Provider. The master as it is now decides which providers the
-    result lists; those without claims have features of 0. Of a provider with
-    several labels the largest counts.
+    """Keep the training matrix current as claims arrive, replacing the rows of the providers they name.
+
+    The master as it is now decides which providers the result lists; those without claims have features
+    of 0. Of a provider with several labels the largest counts. Patients count with the attributes they
+    have when a provider first sees them.
     """
-    out, ckpt = _stream_dir(spark, source_dir, "feature_matrix")
+    log = UpdateLog(f"{_stream_dir(spark, source_dir, 'feature_matrix')[0]}/matrix", [KEY])
+    _follow_features(spark, source_dir, "feature_matrix", log.write)
     master = (C.encode_fraud_label(C.load_providers(T.read_input(spark, source_dir, "providers")))
               .where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.max(LABEL).alias(LABEL)))
-    benf = C.clean_beneficiaries(T.read_input(spark, source_dir, "beneficiaries"), "keep")
-    log = UpdateLog(f"{out}/matrix", [KEY])
-    acc = {kind: f"{out}/claims/{kind}" for kind in CLAIM_TABLES}
+    matrix = master.join(log.read(spark), KEY, "left")
+    return matrix.select(KEY, LABEL, *_filled(matrix))
 
-    ip_schema = C.clean_inpatient(T.read_raw(spark, source_dir, "inpatient_claims")).schema
-    op_schema = C.clean_outpatient(T.read_raw(spark, source_dir, "outpatient_claims")).schema
 
-    ip_stream = C.clean_claims(claims_stream(spark, source_dir, "inpatient_claims"), "inpatient")
-    op_stream = C.clean_claims(claims_stream(spark, source_dir, "outpatient_claims"), "outpatient")
-    both = (ip_stream.withColumn("_kind", F.lit("inpatient"))
-            .unionByName(op_stream.withColumn("_kind", F.lit("outpatient")),
-                         allowMissingColumns=True))
-    schemas = {"inpatient": ip_schema, "outpatient": op_schema}
-    stored = {kind: StructType([*schema.fields, StructField("batch_id", LongType()),
-                                StructField("bucket", IntegerType())])
-              for kind, schema in schemas.items()}
+def stream_provider_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the fraud score of every unlabelled provider current as claims arrive.
 
-    def bucket(c) -> F.Column:
-        return F.pmod(F.xxhash64(c), F.lit(CLAIM_BUCKETS)).cast("int")
+    The saved deployed model scores the providers that a batch names; it is trained only if there is none yet,
+    and never refitted. Providers without any claim have the score of empty features.
+    """
+    model, path = load_deployed_model(spark, source_dir)
+    name = f"risk_scores-{hashlib.md5(path.encode()).hexdigest()[:10]}"
+    log = UpdateLog(f"{_stream_dir(spark, source_dir, name)[0]}/scores", [KEY])
+    counts = ["IP_Claim_Count", "OP_Claim_Count"]
+    master = C.load_providers(T.read_input(spark, source_dir, "scoring_providers")).select(KEY).where(
+        F.col(KEY).isNotNull()).distinct()
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        for kind, schema in schemas.items():
-            rows = (batch.where(F.col("_kind") == kind).select(*schema.fieldNames())
-                    .withColumn("bucket", bucket(F.col(KEY))))
-            # The claim's part keeps a provider with many claims from ending up in one task.
-            part = F.pmod(F.xxhash64(*schema.fieldNames()), F.lit(CLAIM_PARTS))
-            (rows.repartition("bucket", part).write.mode("overwrite").partitionBy("bucket")
-             .parquet(f"{acc[kind]}/batch_id={batch_id}"))
-        parsed_keys = batch.select(KEY).where(F.col(KEY).isNotNull()).distinct()
-        # At most CLAIM_BUCKETS numbers: which provider buckets this batch touched.
-        touched_buckets = [r[0] for r in parsed_keys.select(bucket(F.col(KEY))).distinct().collect()]
-
-        def upto(kind: str, schema) -> DataFrame:
-            claims = spark.read.schema(stored[kind]).parquet(acc[kind])
-            # Partition pruning on batch and bucket reads only the touched buckets.
-            return (claims.where((F.col("batch_id") <= batch_id)
-                                 & F.col("bucket").isin(touched_buckets))
-                    .drop("batch_id", "bucket")
-                    .join(parsed_keys, KEY, "left_semi"))
-
-        ip, op = upto("inpatient", ip_schema), upto("outpatient", op_schema)
-        # Pairs must see every claim of a touched provider in either table.
-        log.write(FT.feature_matrix(parsed_keys, ip, op, benf), batch_id)
-        batch.unpersist()
+    def scored(rows: DataFrame) -> DataFrame:
+        filled = rows.select(KEY, *_filled(rows))
+        return predictions_from_probability(score(model, filled), "p", keep=counts)
 
-    q = (both.writeStream.outputMode("append").foreachBatch(sink)
-         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    _run(q)
-    features = [F.coalesce(f.name, F.lit(0).cast(feature_type(f))).alias(f.name) for f in FEATURES]
-    return master.join(log.read(spark), KEY, "left").select(KEY, LABEL, *features)
+    def replace_scores(rows: DataFrame, batch_id: int) -> None:
+        log.write(scored(rows.join(master, KEY, "left_semi")), batch_id)
+
+    _follow_features(spark, source_dir, name, replace_scores)
+    known = log.read(spark)
+    unseen = scored(master.join(known, KEY, "left_anti"))
+    return known.join(master, KEY, "left_semi").unionByName(unseen).select(
+        KEY, *counts, "predictions", "Fraud_Probability")
 
 
 __all__ = [
     "UpdateLog", "claims_stream", "incremental_feature_matrix_upsert",
     "stream_clean_inpatient_claims", "stream_clean_outpatient_claims",
-    "stream_daily_claim_volume", "stream_provider_claim_totals",
+    "stream_daily_claim_volume", "stream_provider_claim_totals", "stream_provider_risk_scores",
 ]

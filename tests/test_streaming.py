@@ -10,6 +10,7 @@ import pytest
 
 from claimrisk.plans import preparation as P
 from claimrisk.plans import reference_sql as R
+from claimrisk.plans import training as TR
 from claimrisk.streaming import claims as S
 
 from oracle import same_rows
@@ -120,3 +121,18 @@ def test_provider_added_after_a_snapshot_is_listed(spark, sf001, monkeypatch):
     assert after.count() == before + 1
     row = after.where("Provider = 'PRV-added'").first()
     assert (row["PotentialFraud"], row["IP_Claim_Count"], row["OP_Claim_Count"]) == (1, 0, 0)
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_risk_scores_follow_arriving_claims(spark, request, scale):
+    src = _staged_copy(request.getfixturevalue(scale), 2)
+    held = tempfile.mkdtemp(prefix="held-")
+    folder = os.path.join(src, "outpatient_claims.parquet")
+    late = sorted(os.listdir(folder))[0]  # the earliest claims arrive last, after a restart
+    shutil.move(os.path.join(folder, late), held)
+    S.stream_provider_risk_scores(spark, src)
+    shutil.move(os.path.join(held, late), folder)
+    got = S.stream_provider_risk_scores(spark, src)
+    counts = P.build_scoring_matrix(spark, src).select("Provider", "IP_Claim_Count", "OP_Claim_Count").distinct()
+    expected = counts.join(TR.score_new_providers(spark, src).distinct(), "Provider")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))

@@ -79,14 +79,16 @@ def date_parse_counts(df: DataFrame, columns: tuple[str, ...]) -> list[Column]:
     return out
 
 
-def clean_claims(df: DataFrame, kind: str, observation: Observation | None = None) -> DataFrame:
+def clean_claims(df: DataFrame, kind: str, observation: Observation | None = None,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Per-claim derived columns for ``kind`` ``inpatient`` or ``outpatient``.
 
     Stay and claim days are end minus start in whole days (may be negative,
     null when either date is missing or invalid). Slot counts count filled
     slots, so a repeated code counts each time; the admitting code is not a
     slot. When ``observation`` is given, the number of unparseable date values
-    per column is recorded on it as the rows flow through.
+    per column is recorded on it as the rows flow through. Columns of ``keep``
+    are handed on in front.
     """
     if kind not in ("inpatient", "outpatient"):
         raise ValueError(f"unknown claim kind: {kind}")
@@ -106,6 +108,7 @@ def clean_claims(df: DataFrame, kind: str, observation: Observation | None = Non
         return F.col(name) if name in df.columns else F.lit(None).cast("string")
 
     cols = [
+        *keep,
         text("Provider").alias("Provider"),
         text("BeneID").alias("BeneID"),
         text("ClaimID").alias(f"{prefix}_ClaimID"),

@@ -40,29 +40,37 @@ def hash_rank_key(key: str, seed: int) -> F.Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key)))
 
 
-def stratified_split(df: DataFrame, label: str, key: str, fraction: float = 0.2,
-                     seed: int = 42, split_col: str = "split") -> DataFrame:
-    """Add ``split`` = 'test' for the hash-first ``quota`` rows of each class, else 'train'."""
-    counts = {r[label]: r["n"] for r in
-              df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = split_quotas(counts, fraction)
-    h = hash_rank_key(key, seed)
-    ranked = df.withColumn("_h", h).withColumn(
+def _class_ranks(df: DataFrame, label: str, key: str, seed: int) -> DataFrame:
+    """Add ``_rank``: a row's place from 1 within its class, in the order of its seeded hash."""
+    ranked = df.withColumn("_h", hash_rank_key(key, seed)).withColumn(
         "_b", F.conv(F.substring("_h", 1, HASH_BUCKET_DIGITS), 16, 10).cast("int"))
     # Per (class, bucket) totals: at most classes × 4096 rows.
     totals = ranked.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_t"))
     wt = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(label, "_b", F.coalesce(F.sum("_t").over(wt), F.lit(0)).alias("_o"))
+    w = Window.partitionBy(label, "_b").orderBy("_h", key)
+    return (ranked.join(F.broadcast(offsets), [label, "_b"], "inner")
+            .withColumn("_rank", F.col("_o") + F.row_number().over(w)).drop("_h", "_b", "_o"))
+
+
+def stratified_split(df: DataFrame, label: str, key: str, fraction: float = 0.2,
+                     seed: int = 42, split_col: str = "split") -> DataFrame:
+    """Add ``split`` = 'test' for the hash-first ``quota`` rows of each class, else 'train'."""
+    counts = {r[label]: r["n"] for r in
+              df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quota_col = F.lit(0)
-    for c, q in quotas.items():
+    for c, q in split_quotas(counts, fraction).items():
         cond = F.col(label).isNull() if c is None else (F.col(label) == F.lit(c))
         quota_col = F.when(cond, F.lit(q)).otherwise(quota_col)
-    w = Window.partitionBy(label, "_b").orderBy("_h", key)
-    out = (ranked.join(F.broadcast(offsets), [label, "_b"], "inner")
-           .withColumn("_rank", F.col("_o") + F.row_number().over(w))
-           .withColumn(split_col, F.when(F.col("_rank") <= quota_col, F.lit("test"))
-                       .otherwise(F.lit("train"))))
-    return out.drop("_h", "_b", "_o", "_rank")
+    return _class_ranks(df, label, key, seed).withColumn(
+        split_col, F.when(F.col("_rank") <= quota_col, F.lit("test")).otherwise(F.lit("train"))).drop("_rank")
+
+
+def stratified_folds(df: DataFrame, label: str, key: str, folds: int = 5, seed: int = 42,
+                     fold_col: str = "fold") -> DataFrame:
+    """Add ``fold`` 1 to ``folds``; each class's numbers of rows differ by at most one between folds."""
+    return _class_ranks(df, label, key, seed).withColumn(
+        fold_col, ((F.col("_rank") - 1) % folds + 1).cast("int")).drop("_rank")
 
 
 def class_weights(df: DataFrame, label: str, weights: Mapping[int, float],

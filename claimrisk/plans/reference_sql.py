@@ -292,3 +292,39 @@ PROVIDER_CLAIM_TOTALS_SQL = (
 DAILY_CLAIM_VOLUME_SQL = (
     f"SELECT claim_type, day, count(*) AS claims, COALESCE(sum(amount), 0.0) AS total_reimbursed "
     f"FROM ({_BOTH_CLAIMS}) WHERE day IS NOT NULL GROUP BY claim_type, day")
+
+_STAYS = (
+    f"SELECT DISTINCT {_nt('BeneID')} AS BeneID, {_nt('Provider')} AS Provider, {_date('AdmissionDt')} AS a, "
+    f"{_date('DischargeDt')} AS d FROM inpatient_claims")
+
+READMISSIONS_SQL = (
+    f"SELECT f.BeneID, f.Provider, f.a AS AdmissionDt, f.d AS DischargeDt, n.Provider AS next_Provider, "
+    f"n.a AS next_AdmissionDt, n.d AS next_DischargeDt, CAST(n.a - f.d AS INTEGER) AS days_between "
+    f"FROM ({_STAYS}) f JOIN ({_STAYS}) n ON f.BeneID = n.BeneID AND n.a - f.d BETWEEN 1 AND 30 "
+    f"WHERE f.a <= f.d AND n.a <= n.d")
+
+_CLAIM_ROWS = " UNION ALL ".join(
+    f"SELECT '{kind}' AS claim_type, {_nt('ClaimID')} AS ClaimID, {_nt('Provider')} AS Provider, {_nt('BeneID')} AS BeneID, "
+    f"{_date('ClaimStartDt')} AS ClaimStartDt, {_nan('InscClaimAmtReimbursed')} AS InscClaimAmtReimbursed FROM {kind}_claims"
+    for kind in ("inpatient", "outpatient"))
+
+IMPOSSIBLE_CLAIMS_SQL = (
+    f"SELECT * FROM (SELECT c.*, COALESCE(c.ClaimStartDt > (SELECT max({_date('DOD')}) FROM beneficiaries b "
+    f"WHERE {_nt('b.BeneID')} = c.BeneID), FALSE) AS after_death, c.claim_type = 'outpatient' AND EXISTS (SELECT 1 FROM "
+    f"({_STAYS}) s WHERE s.BeneID = c.BeneID AND c.ClaimStartDt > s.a AND c.ClaimStartDt < s.d) AS during_stay "
+    f"FROM ({_CLAIM_ROWS}) c) WHERE after_death OR during_stay")
+
+_LEVEL = "concat_ws(',', " + ", ".join(
+    f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in ("claim_type", "month", "label")) + ")"
+CLAIM_TOTALS_SQL = (
+    f"SELECT CASE WHEN {_LEVEL} = '' THEN 'total' ELSE {_LEVEL} END AS level, claim_type, month, label, count(*) AS claims, "
+    f"count(DISTINCT BeneID) AS patients, COALESCE(sum(InscClaimAmtReimbursed), 0.0) AS total_reimbursed FROM ("
+    f"SELECT c.*, CAST(date_trunc('month', ClaimStartDt) AS DATE) AS month, label FROM ({_CLAIM_ROWS}) c LEFT JOIN ("
+    f"SELECT Provider, CAST(max(CASE PotentialFraud WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END) AS INTEGER) AS label "
+    f"FROM providers GROUP BY Provider) USING (Provider)) GROUP BY CUBE (claim_type, month, label)")
+
+CLAIM_BURSTS_SQL = (
+    f"SELECT Provider, min(day) AS first_day, max(day) AS last_day, CAST(sum(n) AS BIGINT) AS claims, "
+    f"COALESCE(sum(amount), 0.0) AS total_reimbursed FROM (SELECT *, day - CAST(row_number() OVER (PARTITION BY Provider "
+    f"ORDER BY day) AS INTEGER) AS run FROM (SELECT Provider, ClaimStartDt AS day, count(*) AS n, sum(InscClaimAmtReimbursed) "
+    f"AS amount FROM ({_CLAIM_ROWS}) WHERE Provider IS NOT NULL AND ClaimStartDt IS NOT NULL GROUP BY ALL)) GROUP BY Provider, run")

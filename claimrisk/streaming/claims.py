@@ -20,7 +20,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -268,6 +268,34 @@ def stream_daily_claim_volume(spark: SparkSession, source_dir: str,
     return log.read(spark).select("claim_type", "day", "claims", "total_reimbursed")
 
 
+def stream_provider_claim_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each provider's runs of successive days with new claims, kept current as claims arrive.
+
+    The state store holds a provider's claims per day. A batch replaces all bursts of the providers whose days it
+    changed, so a late claim can lengthen a burst or join two. Claims without a provider or a valid start are left out.
+    """
+    out, ckpt = _stream_dir(spark, source_dir, "claim_bursts")
+    days, bursts = UpdateLog(f"{out}/days", [KEY, "day"]), UpdateLog(f"{out}/bursts", [KEY])
+    claims = _both_claims(spark, source_dir).withColumn("day", iso_date("ClaimStartDt")).where(
+        F.col(KEY).isNotNull() & F.col("day").isNotNull())
+    daily = claims.groupBy(KEY, "day").agg(F.count(F.lit(1)).alias("claims"), F.sum("amount").alias("amount"))
+
+    def replace_bursts(batch: DataFrame, batch_id: int) -> None:
+        days.write(batch, batch_id)
+        own = days.read(spark, upto=batch_id).join(batch.select(KEY).distinct(), KEY, "left_semi")
+        # Days of one run keep their distance to the row number.
+        place = F.row_number().over(Window.partitionBy(KEY).orderBy("day"))
+        runs = own.withColumn("run", F.date_sub("day", place)).groupBy(KEY, "run").agg(
+            F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.sum("claims").alias("claims"),
+            F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_reimbursed"))
+        burst = F.struct("first_day", "last_day", "claims", "total_reimbursed")
+        bursts.write(runs.groupBy(KEY).agg(F.collect_list(burst).alias("bursts")), batch_id)
+
+    _run(_started(daily.writeStream.outputMode("update").foreachBatch(replace_bursts)
+                  .option("checkpointLocation", ckpt).trigger(availableNow=True), spark))
+    return bursts.read(spark).select(KEY, F.inline("bursts"))
+
+
 # ------------------------------------------------------- features kept current
 
 
@@ -357,5 +385,5 @@ def stream_provider_risk_scores(spark: SparkSession, source_dir: str) -> DataFra
 __all__ = [
     "UpdateLog", "claims_stream", "incremental_feature_matrix_upsert",
     "stream_clean_inpatient_claims", "stream_clean_outpatient_claims",
-    "stream_daily_claim_volume", "stream_provider_claim_totals", "stream_provider_risk_scores",
+    "stream_daily_claim_volume", "stream_provider_claim_bursts", "stream_provider_claim_totals", "stream_provider_risk_scores",
 ]

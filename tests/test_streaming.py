@@ -57,10 +57,11 @@ def test_restart_neither_loses_nor_repeats(spark, sf001):
 
 
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
-def test_provider_totals_and_daily_volume(spark, request, scale):
+def test_provider_totals_daily_volume_and_bursts(spark, request, scale):
     src = _staged_copy(request.getfixturevalue(scale), 3)
     same_rows(S.stream_provider_claim_totals(spark, src), src, R.PROVIDER_CLAIM_TOTALS_SQL)
     same_rows(S.stream_daily_claim_volume(spark, src), src, R.DAILY_CLAIM_VOLUME_SQL)
+    same_rows(S.stream_provider_claim_bursts(spark, src), src, R.CLAIM_BURSTS_SQL)
 
 
 def test_replayed_batch_is_idempotent(spark, sf001):

@@ -1,6 +1,6 @@
 """Second-order gradient boosting of decision trees for a yes/no label.
 
-Each tree level is one Spark job. Every partition sums the gradients and hessians of its rows per
+Each tree level is one Spark job, unless all rows lie in one partition. Every partition sums the gradients and hessians of its rows per
 node, feature and bin, and only these sums reach the driver, which picks the splits. Their size
 depends on the trees and features, not on the rows. Several models can grow in the same jobs, for
 example those of all folds of a cross-validation.
@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -225,6 +226,63 @@ def _cut_points(rows: DataFrame, features: Sequence[str], weight: str | None) ->
     return [np.unique(values) for values in found]
 
 
+class _Partition:
+    """The rows of one partition, for each model."""
+
+    def __init__(self, parts: list[_Rows]):
+        self.parts = parts
+
+    def sums(self, level: int, growing: dict[int, Tree], fresh: list[list[Tree]]) -> dict[int, np.ndarray]:
+        """Sums for the growing tree of each model, whose rows' scores lack the ``fresh`` trees."""
+        return {k: _sums(self.parts[k].after(fresh[k]), t, level) for k, t in growing.items()}
+
+    def add(self, trees: list[list[Tree]]) -> None:
+        """Bring the rows' scores up to date."""
+        self.parts = [part.after(own) for part, own in zip(self.parts, trees)]
+
+
+class _Partitions:
+    """The rows of all partitions, cached where they were read; each call of ``sums`` is a job."""
+
+    def __init__(self, blocks: RDD):
+        self.blocks, self.before = blocks, None
+        self.depth = 1 if blocks.getNumPartitions() <= 64 else 2
+
+    def sums(self, level: int, growing: dict[int, Tree], fresh: list[list[Tree]]) -> dict[int, np.ndarray]:
+        def both(a, b):
+            return {k: a[k] + b[k] for k in a}
+
+        out = self.blocks.map(lambda parts: _Partition(parts).sums(level, growing, fresh)).treeReduce(both, self.depth)
+        if self.before is not None:
+            self.before.unpersist()
+            self.before = None
+        return out
+
+    def add(self, trees: list[list[Tree]]) -> None:
+        self.before = self.blocks
+        self.blocks = self.blocks.map(lambda parts: [part.after(own) for part, own in zip(parts, trees)]).persist()
+
+
+def _grow(models: Sequence[Growth], cuts: list[list[np.ndarray]], rows: _Partition | _Partitions) -> list[list[Tree]]:
+    """All trees of all models, tree by tree and level by level."""
+    grown: list[list[Tree]] = [[] for _ in models]
+    for number in range(max(m.trees for m in models)):
+        fresh = [own[number // TREES_PER_STEP * TREES_PER_STEP:] for own in grown]
+        trees = {k: Tree.empty(m.depth) for k, m in enumerate(models) if number < m.trees}
+        growing, level = dict(trees), 0
+        while growing:
+            sums = rows.sums(level, growing, fresh)
+            growing = {k: t for k, t in growing.items()
+                       if _split_level(t, level, sums[k], cuts[k], models[k]) and level + 1 < models[k].depth}
+            level += 1
+        for k, tree in trees.items():
+            _keep_best_splits(tree, models[k].most_leaves)
+            grown[k].append(tree)
+        if (number + 1) % TREES_PER_STEP == 0:
+            rows.add([own[number + 1 - TREES_PER_STEP:] for own in grown])
+    return grown
+
+
 def fit_boosted_trees(rows: DataFrame, features: Sequence[str], label: str,
                       models: Sequence[Growth]) -> list[BoostedTrees]:
     """Fit one model per entry of ``models``, all in the same jobs over ``rows``.
@@ -254,37 +312,16 @@ def fit_boosted_trees(rows: DataFrame, features: Sequence[str], label: str,
                 out.append(_Rows(bins, x[use, n], x[use, n + 1 + k], np.full(use.sum(), bases[k])))
             yield out
 
-    now = rows.select(*[F.col(f).cast("double") for f in features], F.col(label).cast("double"), *weights
-                      ).rdd.mapPartitions(blocks).persist()
-    steps = 1 if now.getNumPartitions() <= 64 else 2
-    before, grown = None, [[] for _ in models]
-    for number in range(max(m.trees for m in models)):
-        fresh = [own[number // TREES_PER_STEP * TREES_PER_STEP:] for own in grown]
-        growing = {k: Tree.empty(m.depth) for k, m in enumerate(models) if number < m.trees}
-        open_models, level = dict(growing), 0
-        while open_models:
-            def summed(block, level=level, trees=dict(open_models), fresh=fresh):
-                return {k: _sums(block[k].after(fresh[k]), t, level) for k, t in trees.items()}
-
-            def both(a, b):
-                return {k: a[k] + b[k] for k in a}
-
-            sums = now.map(summed).treeReduce(both, depth=steps)
-            if before is not None:
-                before.unpersist()
-                before = None
-            open_models = {k: t for k, t in open_models.items()
-                           if _split_level(t, level, sums[k], cuts[k], models[k]) and level + 1 < models[k].depth}
-            level += 1
-        for k, tree in growing.items():
-            _keep_best_splits(tree, models[k].most_leaves)
-            grown[k].append(tree)
-        if (number + 1) % TREES_PER_STEP == 0:
-            done = [own[-TREES_PER_STEP:] if number < m.trees else [] for own, m in zip(grown, models)]
-            before, now = now, now.map(lambda block, done=done: [
-                part.after(trees) for part, trees in zip(block, done)]).persist()
-    for old in (before, now):
-        if old is not None:
-            old.unpersist()
+    blocks_of = rows.select(*[F.col(f).cast("double") for f in features], F.col(label).cast("double"), *weights
+                            ).rdd.mapPartitions(blocks)
+    if blocks_of.getNumPartitions() == 1:
+        # The sums of a single partition are complete where its rows are, which saves a job per level.
+        grown = (blocks_of.map(lambda parts: _grow(models, cuts, _Partition(parts))).collect() or [[[] for _ in models]])[0]
+    else:
+        spread = _Partitions(blocks_of.persist())
+        grown = _grow(models, cuts, spread)
+        for cached in (spread.before, spread.blocks):
+            if cached is not None:
+                cached.unpersist()
     log.info("boosted %d models of up to %d trees", len(models), max(m.trees for m in models))
     return [BoostedTrees(features, base, trees) for base, trees in zip(bases, grown)]

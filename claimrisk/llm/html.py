@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ from claimrisk.llm.words import slices
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b[^<>]*/>"
     r"|<(?P<raw>script|style|title|textarea|noscript|template|svg|iframe|select|button)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>"""
     r"|<(?P<end2>/?)(?P<name2>[a-z][^\s/>]*)[^>]*>"
@@ -61,28 +63,48 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     return bool(_listed_words(attributes) or _HIDDEN.search(attributes))
 
 
+def _tags(page: str) -> tuple[list[re.Match], int]:
+    """The tags of a page, and where its last text ends.
+
+    Nothing is looked for behind the last ``>``, so that unfinished tags don't cost a search each. Text there belongs to
+    a comment or script that is still open.
+    """
+    stop = page.rfind(">") + 1
+    tags = list(_TAG.finditer(page, 0, stop))
+    if tags and tags[-1].end() == stop:
+        last = tags[-1][0]
+        if last.startswith("<!--") and not (last.endswith("-->") and len(last) > 6) or tags[-1]["raw"] and not re.search(
+                rf"</{tags[-1]['raw']}\s*>\Z", last[-100:], re.I):
+            return tags, stop
+    return tags, len(page)
+
+
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """The lines that block elements make of a page: text, characters outside links, whether in an article.
 
     Text in menus, forms, notices and the like leaves empty lines. If no article stands outside of them, an
     element that holds one or most of the page's text is kept as a wrapper.
     """
-    lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
+    lines: list[tuple[str, int, bool, int]] = []
     text: list[str] = []
-    open_: list[tuple[str, tuple[int, ...], bool]] = []  # element, asides around its text, in an article
-    apart: list[bool] = []  # per aside, whether it can't be a wrapper around the article
+    open_: list[tuple[str, int, bool]] = []  # element, innermost aside around its text or -1, in an article
+    named: Counter[str] = Counter()  # open elements by name
+    outer: list[int] = []  # per aside, the one around it or -1
+    apart: list[bool] = []  # per aside, whether it or one around it can't be a wrapper around the article
+    alone: list[bool] = []  # per aside, whether it can't be one by itself
     whole: set[int] = set()  # asides that hold an article
     plain = links = 0
 
     def close_line() -> None:
         nonlocal plain
-        lines.append((" ".join("".join(text).split()), plain, *((open_[-1][2], open_[-1][1]) if open_ else (False, ()))))
+        lines.append((" ".join("".join(text).split()), plain, *((open_[-1][2], open_[-1][1]) if open_ else (False, -1))))
         text.clear()
         plain = 0
 
     at = 0
-    for tag in [*_TAG.finditer(page), None]:
-        part = page[at:tag.start() if tag else len(page)]
+    tags, stop = _tags(page)
+    for tag in [*tags, None]:
+        part = page[at:tag.start() if tag else stop]
         if part:
             part = html.unescape(part)
             text.append(part)
@@ -98,45 +120,60 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             links = 0 if end else 1
         article = bool(open_) and open_[-1][2]
         if name in INLINE and (end or not tag["attributes"] or not _is_aside(name, tag["attributes"], article)):
-            if not (end and any(o[0] == name for o in open_)):
+            if not (end and named[name]):
                 continue
         close_line()
         if end:
-            if any(o[0] == name for o in open_):
-                while open_.pop()[0] != name:
-                    pass
+            while named[name]:
+                closed = open_.pop()[0]
+                named[closed] -= 1
+                if closed == name:
+                    break
             continue
         if name in VOID:
             continue
         if open_ and open_[-1][0] == "p":
             open_.pop()
+            named["p"] -= 1
         for i in range(len(open_) - 1, -1, -1):
             if name not in _SELF_CLOSING or open_[i][0] in _SELF_CLOSING[name]:
                 break
             if open_[i][0] == name:
+                named.subtract(o[0] for o in open_[i:])
                 del open_[i:]
                 break
-        asides, article = open_[-1][1:] if open_ else ((), False)
+        aside, article = open_[-1][1:] if open_ else (-1, False)
         attributes = tag["attributes"] or ""
         if name in ("article", "main"):
             article = True
-            if not any(apart[i] for i in asides):
-                whole.update(asides)
+            around = aside if aside < 0 or not apart[aside] else -1
+            while around >= 0 and around not in whole:
+                whole.add(around)
+                around = outer[around]
         elif _is_aside(name, attributes, article):
-            asides += len(apart),
-            apart.append(name in _NO_WRAPPERS or not _REMARKS.isdisjoint(_listed_words(attributes)))
-        open_.append((name, asides, article))
+            alone.append(name in _NO_WRAPPERS or not _REMARKS.isdisjoint(_listed_words(attributes)))
+            apart.append(alone[-1] or aside >= 0 and apart[aside])
+            outer.append(aside)
+            aside = len(outer) - 1
+        open_.append((name, aside, article))
+        named[name] += 1
     close_line()
-    sizes = [0] * len(apart)
-    for _, n, _, asides in lines:
-        for i in asides:
-            sizes[i] += n
+    sizes = [0] * len(outer)
+    for _, n, _, aside in lines:
+        if aside >= 0:
+            sizes[aside] += n
+    for i in range(len(outer) - 1, -1, -1):  # an aside comes after those around it
+        if outer[i] >= 0:
+            sizes[outer[i]] += sizes[i]
     total = sum(n for _, n, _, _ in lines)
-    if any(own and article and not asides for own, _, article, asides in lines):
+    if any(own and article and aside < 0 for own, _, article, aside in lines):
         whole.clear()  # the article stands outside all asides, and those in asides are teasers
     else:
-        whole.update(i for i, n in enumerate(sizes) if 2 * n > total and not apart[i])
-    return [(own, n, article) if whole.issuperset(asides) else ("", 0, article) for own, n, article, asides in lines]
+        whole.update(i for i, n in enumerate(sizes) if 2 * n > total and not alone[i])
+    shown = [False] * len(outer) + [True]  # the last one is for text outside of asides
+    for i, around in enumerate(outer):
+        shown[i] = i in whole and shown[around]
+    return [(own, n, article) if shown[aside] else ("", 0, article) for own, n, article, aside in lines]
 
 
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:

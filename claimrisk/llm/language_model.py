@@ -135,16 +135,18 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block += 1
 
 
-def _scorer(total: int, distinct: int, top: np.ndarray):
-    """Per document: classes of its tokens, and what depends on word counts alone."""
-    rest, kinds = total - top.sum(), distinct - len(top)
+def _scorer(total: int, distinct: int, n_top: int, rest: np.ndarray, kinds: np.ndarray):
+    """Per document: classes of its tokens, and what depends on word counts alone.
 
+    ``rest`` and ``kinds`` have the tokens and words of each class that several words share.
+    """
     def run(docs: pa.Table, words: pa.Table) -> pa.Table:
         place = words.column("place").to_numpy()
         count, cls = np.zeros(len(place)), np.zeros(len(place), dtype=np.int16)
         count[place], cls[place] = words.column("c").to_numpy(), words.column("class").to_numpy()
         base = np.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))
-        inside = np.where(cls == len(top), np.log10((count + 0.1) / (rest + 0.1 * (kinds + 1))), 0)
+        shared = np.maximum(cls - n_top, 0)
+        inside = np.where(cls >= n_top, np.log10((count + 0.1) / (rest[shared] + 0.1 * (kinds[shared] + 1))), 0)
         lists = pa.concat_arrays(docs.column("codes").chunks)
         codes, lengths = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
         doc = np.repeat(np.arange(len(lists)), lengths)
@@ -202,15 +204,16 @@ def _split_like(flat: np.ndarray, model: LogBilinear) -> list[np.ndarray]:
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-                classes: int = 512, size: int = 16, context: int = 3, rounds: int = 4) -> DataFrame:
+                classes: int = 384, endings: int = 255, size: int = 16, context: int = 3, rounds: int = 4) -> DataFrame:
     """Train on the documents that aren't ``held_out`` and score all of them.
 
     Returns one row per input row: the id, held_out, n_tokens, n_known (tokens of words seen in training),
     train_tokens, base_score (unigram log10 probability with 0.1 added to each count) and score (the
     model's log10 probability of the text).
 
-    The ``classes`` most frequent words are classes of their own, and all others share one. The model gives
-    the class of each token from the ``context`` before it. A rarer word's probability is that of its class
+    The ``classes`` most frequent words are classes of their own. All others, however many there are, fall into
+    ``endings`` classes by their last two characters, which tell much about a word's language and form. The model
+    gives the class of each token from the ``context`` before it. A rarer word's probability is that of its class
     times its share in it, where words never seen have one place. All probabilities sum to 1.
 
     Each document belongs to a block with its own word list, so words meet their corpus counts once per block
@@ -227,20 +230,24 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     total, distinct = counts.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     top = counts.where("c > 0").orderBy(F.desc("c"), "word").limit(classes).collect()
     frequent = docs.sparkSession.createDataFrame([(r["word"], i) for i, r in enumerate(top)], "word string, class int")
-    known = counts.join(F.broadcast(frequent), "word", "left").select(
-        "word", "c", F.coalesce("class", F.lit(len(top))).alias("class"))
+    ending = (len(top) + F.pmod(F.xxhash64(F.substring("word", -2, 2)), F.lit(endings))).cast("int")
+    known = counts.join(F.broadcast(frequent), "word", "left").select("word", "c", F.coalesce("class", ending).alias("class"))
+    rest, kinds = np.zeros(endings), np.zeros(endings)
+    for r in known.where((F.col("class") >= len(top)) & (F.col("c") > 0)).groupBy("class").agg(
+            F.sum("c").alias("c"), F.count("*").alias("words")).collect():
+        rest[r["class"] - len(top)], kinds[r["class"] - len(top)] = r["c"], r["words"]
     found = words.select("block", "place", "word").join(known, "word").select(
         F.col("block").alias("of_block"), "place", "c", "class")
 
     top_counts = np.array([r["c"] for r in top], dtype=np.float64)
     encoded = saved(coded.where("codes is not null").select("id", "held_out", "block", "codes").groupBy("block").cogroup(
-        found.groupBy("of_block")).applyInArrow(_scorer(total, distinct, top_counts), schema_of(
+        found.groupBy("of_block")).applyInArrow(_scorer(total, distinct, len(top), rest, kinds), schema_of(
             docs, id_col, "held_out boolean, n_tokens long, n_known long, base_score double, within double, "
                           "classes array<short>")), "encoded")
     for table in (coded, counts):
         discard(table)
 
-    share = np.append(top_counts, max(0, total - top_counts.sum())) + 0.1
+    share = np.append(top_counts, rest) + 0.1
     share /= share.sum()
     model = _trained(encoded, LogBilinear.start(share, context, size), share, context, rounds)
 

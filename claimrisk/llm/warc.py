@@ -10,10 +10,13 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimrisk.functions.ordered import running_totals
+
+#: Successive ids that always share a range of ids.
+ID_BLOCK = 1024
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -75,14 +78,23 @@ def _first_copies(pages: DataFrame, least_bytes: int) -> DataFrame:
     return keys.join(repeated, ["sha", "n"]).where("id > refers_to").select("id", "refers_to")
 
 
+def _shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
+    """(block, shard): blocks of ids in order, dealt to shards by the exact bytes of all blocks before them."""
+    sizes = pages.groupBy(F.floor(F.col("id") / ID_BLOCK).alias("block")).agg(
+        F.sum(F.octet_length("payload") + F.lit(512)).alias("bytes"))
+    before = F.col("cum_bytes") - F.col("bytes")
+    return running_totals(sizes, [], "block", ["bytes"]).select("block", F.floor(before / shard_bytes).alias("shard"))
+
+
 def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-               least_revisit_bytes: int = 0, file_bytes: int = 64 << 20, partitions: int | None = None,
+               least_revisit_bytes: int = 0, file_bytes: int = 64 << 20, shard_bytes: int = 64 << 20,
                date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write a record per page into ``folder``, sorted by id, and return the manifest.
 
     - Of pages with equal payloads of at least ``least_revisit_bytes`` bytes, the one with the
       smallest id is a response and the others revisit it.
-    - Each task writes a range of ids. It starts a new file once one has ``file_bytes`` compressed bytes.
+    - Ids are divided into ranges of about ``shard_bytes`` bytes by exact totals. Each range starts a new file, and so
+      does a range whose file has ``file_bytes`` compressed bytes. So equal pages give equal files on any cluster.
     - A file gets its name when it is complete; until then it has a temporary one. A repeated task writes the
       same bytes under the same name. The manifest (file, records, bytes, sha1) is written last, and readers
       open only the files that it lists.
@@ -99,25 +111,32 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
     references = _first_copies(own, least_revisit_bytes).distinct().select(
         "id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "refers_to")
     rows = own.withColumn("refers_to", F.lit(None).cast("long")).union(references)
-    ranges = rows.repartitionByRange(partitions, "id") if partitions else rows.repartitionByRange("id")
-    ordered = ranges.sortWithinPartitions("id", F.col("refers_to").isNull(), "url", "payload")
+    shards = _shards(own, shard_bytes)
+    ordered = rows.withColumn("block", F.floor(F.col("id") / ID_BLOCK)).join(shards, "block").select(*rows.columns, "shard").repartition(
+        "shard").sortWithinPartitions("shard", "id", F.col("refers_to").isNull(), "url", "payload")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
 
         system, root = fs.FileSystem.from_uri(folder)
         system.create_dir(root, recursive=True)
-        part, done, out = TaskContext.get().partitionId(), [], None
+        part, number, done, out = None, 0, [], None
         refers: tuple[int, int] | None = None
 
         def close() -> None:
+            nonlocal number, out
             out.close()
-            final = f"part-{part:05d}-{len(done):05d}.warc.gz"
+            final = f"part-{part:05d}-{number:05d}.warc.gz"
             system.move(f"{root}/{temporary}", f"{root}/{final}")
             done.append((final, records, size, sha.hexdigest()))
+            number, out = number + 1, None
 
         for batch in batches:
-            for page, url, payload, reference in zip(*(c.to_pylist() for c in batch.columns)):
+            for page, url, payload, reference, shard in zip(*(c.to_pylist() for c in batch.columns)):
+                if shard != part:
+                    if out is not None:
+                        close()
+                    part, number = shard, 0
                 if payload is None:
                     refers = page, reference
                     continue
@@ -130,7 +149,6 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
                 records, size = records + 1, size + len(data)
                 if size >= file_bytes:
                     close()
-                    out = None
         if out is not None:
             close()
         yield pa.RecordBatch.from_pylist(

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import time
 
 import numpy as np
 import pytest
@@ -61,7 +62,7 @@ def test_archives_come_back_whole_and_the_same(spark, tmp_path):
     pages = [(i, f"http://a.org/{i} x\n", ["<p>é</p>", None, "", f"page {i}" * (i % 5)][i % 4], "i", "p") for i in range(200)]
     df = spark.createDataFrame(pages, SCHEMA)
     folders = [f"file://{tmp_path}/{name}" for name in "ab"]
-    manifests = [sorted(write_warc(df.repartition(k + 1), folder, file_bytes=5000, partitions=3).collect())
+    manifests = [sorted(write_warc(df.repartition(k + 1), folder, file_bytes=5000, shard_bytes=40_000).collect())
                  for k, folder in enumerate(folders)]
     assert manifests[0] == manifests[1] and len(manifests[0]) > 3
     assert not [f for f in os.listdir(tmp_path / "a") if f.endswith(".tmp")]
@@ -108,3 +109,14 @@ def test_neighbours_equal_brute_force_mostly(spark, n):
         assert len(own) == len(best) and np.allclose(own["score"], score[own["id"].astype(int)], rtol=1e-12)
         hits, total = hits + len(set(best) & set(own["id"])), total + len(best)
     assert hits >= 0.9 * total
+
+
+def test_self_closing_icons_and_broken_tags(spark):
+    pages = ["<body><p>Before.</p><svg class='i' width='1'/><p>After the icon.</p></body>",
+             "<p>One.</p><svg><path d='x'/></svg><p>Two.</p><script>var hidden = 1",
+             "<p>Start.</p>" + "<p " * 300_000, "<div class=ad>" * 60_000 + "<p>Deep.</p>"]
+    df = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    begun = time.time()
+    got = {r[0]: r[1] for r in extract_text(df, id_col="page_id").select("page_id", "text").collect()}
+    assert time.time() - begun < 60
+    assert got[0] == "Before. After the icon." and got[1] == "One. Two." and got[2].startswith("Start.")

@@ -18,7 +18,7 @@ from claimrisk.llm.storage import schema_of
 from claimrisk.llm.words import as_list, slices, split_words
 
 #: Words whose ids a Python worker remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 
 _WORD_END = b"\xff"
 _PRINTABLE = re.compile("[!-~]+").fullmatch

@@ -214,3 +214,12 @@ def test_empty_tables_give_empty_results(spark, none):
                 bytepairs.encode_texts(none, os.path.join(folder, "byte_bpe_50k.tiktoken")),
                 language_model.score_texts(none, F.lit(False))):
         assert out.count() == 0 and "doc_id" in out.columns
+
+
+def test_repeated_ids_give_one_row_per_row(spark):
+    # made-up texts: id 1 has two different ones, each with a copy under another id
+    a, b = ("one two three four five six seven " * 3, "red green blue white black brown grey " * 3)
+    rows = [(1, a), (1, b), (2, a), (3, b), (4, None)]
+    got = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["doc_id"] for r in got) == [1, 1, 2, 3, 4]
+    assert all(r["component_id"] == (4 if r["doc_id"] == 4 else 1) for r in got)

@@ -68,9 +68,9 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Put two one-row summaries side by side (an equi-join on a constant key)."""
+    """Put the one row of ``right`` beside every row of ``left``, wherever these are."""
     return (left.withColumn("_one", F.lit(1))
-            .join(right.withColumn("_one", F.lit(1)), "_one").drop("_one"))
+            .join(F.broadcast(right.withColumn("_one", F.lit(1))), "_one").drop("_one"))
 
 
 def distinct_provider_count(tables: Mapping[str, DataFrame]) -> DataFrame:

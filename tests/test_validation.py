@@ -2,11 +2,15 @@
 
 import os
 from collections import Counter
+from datetime import date
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from claimrisk.functions.columns import iso_date
 from claimrisk.operators.deliveries import delivery_changes
 from claimrisk.operators.drift import distribution_gaps
+from claimrisk.operators.proximity import shared_patient_proximity
 from claimrisk.operators.split import stratified_folds
 from claimrisk.plans import investigation as I
 from claimrisk.plans import preparation as P
@@ -84,3 +88,64 @@ def test_cross_validation_covers_every_row(spark, sf01):
     assert got.groupby("fold")["test_rows"].nunique().max() == 1
     if rows.where("PotentialFraud = 1").count() >= 30:
         assert (got.groupby("model")["roc_auc"].mean() > 0.7).all()
+
+
+def test_backtest_ends_at_the_metrics_of_all_claims(spark, sf01):
+    got = sorted(V.early_detection_backtest(spark, sf01).collect(), key=lambda r: r["month"])
+    metrics = {r["metric"]: r["value"] for r in TR.train_weighted_boosted_model(spark, sf01).where("split = 'test'").collect()}
+    assert np.isclose(got[-1]["recall"], metrics["recall"]) and np.isclose(got[-1]["precision"], metrics["precision"])
+    assert len({r["fraud_providers"] for r in got}) == 1 and got[0]["fraud_flagged"] <= got[-1]["fraud_flagged"]
+
+
+def test_features_of_a_month_equal_those_of_its_claims_alone(spark, sf001, tmp_path):
+    """The same features come from a folder whose claims files end with that month."""
+    months = [date(2008, 11, 1), date(2009, 4, 1), date(2009, 12, 1)]
+    start = F.coalesce(iso_date("ClaimStartDt"), F.lit(months[0]))
+    for name in ("providers", "scoring_providers", "beneficiaries", "inpatient_claims", "outpatient_claims"):
+        rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+        if name.endswith("claims"):
+            rows = rows.where(start < F.lit(date(2009, 5, 1)))
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    every = P.provider_features(spark, str(tmp_path))
+    known = V._known_by_month(spark, sf001, every.select("Provider"), months).where(F.col("month") == months[1])
+    filled = [m.select(*every.columns).fillna(0) for m in (known, every)]
+    assert filled[1].count() > 20
+    assert not filled[0].exceptAll(filled[1]).count() and not filled[1].exceptAll(filled[0]).count()
+
+
+def _walk(links, fraud, rounds=20):
+    providers, patients = ({x: i for i, x in enumerate(sorted({link[k] for link in links}))} for k in (0, 1))
+    m = np.zeros((len(providers), len(patients)))
+    for a, b in links:
+        m[providers[a], patients[b]] = 1
+    start = np.array([float(p in fraud) for p in providers])
+    start /= max(1, start.sum())
+    w = start
+    for _ in range(rounds):
+        w = 0.15 * start + 0.85 * (m / m.sum(axis=0)) @ ((w / m.sum(axis=1)) @ m)
+    return dict(zip(providers, w))
+
+
+def test_proximity_equals_matrix_products(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    many = {(f"P{rng.integers(30) ** 2 // 30}", f"B{rng.integers(90)}") for _ in range(200)}
+    for n, (links, fraud) in enumerate([({("A", "x"), ("B", "x")}, {"A", "unseen"}), (many, {"P0", "P3", "P11"}), (many, set())]):
+        def save(df, step):
+            df.write.parquet(f"{tmp_path}/{n}/{step}")
+            return spark.read.parquet(f"{tmp_path}/{n}/{step}")
+        marked = spark.createDataFrame([(f,) for f in fraud], "p string")
+        got = shared_patient_proximity(spark.createDataFrame(sorted(links), "p string, b string"), marked, "p", "b", save).collect()
+        want = _walk(links, fraud)
+        assert {r["p"] for r in got} == set(want)
+        assert all(np.isclose(r["proximity"], want[r["p"]]) and r["marked"] == (r["p"] in fraud) for r in got)
+        assert np.isclose(sum(r["proximity"] for r in got), bool(fraud))
+        assert all(np.isclose(r["lift"], r["proximity"] * len(links) / r["patients"]) for r in got)
+        if n == 0:
+            assert np.isclose(want["A"], 0.575) and np.isclose(want["B"], 0.425)
+
+
+def test_proximity_lists_every_provider_with_patients(spark, odd):
+    got = I.provider_fraud_proximity(spark, odd)
+    pairs = P.provider_patient_pairs(spark, odd).where("BeneID IS NOT NULL")
+    assert got.count() == pairs.select("Provider").distinct().count()
+    assert got.agg(F.sum("patients")).first()[0] == pairs.count()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from struct import pack
@@ -14,7 +15,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimrisk.llm.storage import schema_of
+from claimrisk.llm.storage import saved, schema_of
 from claimrisk.llm.words import as_list, slices, split_words
 
 #: Words whose ids a Python worker remembers; it starts anew beyond that.
@@ -161,6 +162,46 @@ def pack_shard(ids: np.ndarray, starts: np.ndarray, window: int) -> Iterator[Pie
             doc = -1
 
 
+def document_frequencies(tokens: DataFrame, size: int) -> np.ndarray:
+    """How many documents hold each of the ``size`` token ids; each task sends one row per id that it met."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(size, dtype=np.int64)
+        for batch in batches:
+            for ids in as_list(batch.column(0)):
+                found[np.unique(np.frombuffer(ids, dtype="<u4"))] += 1
+        at = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], names=["token", "docs"])
+
+    counts = tokens.select("ids").mapInArrow(count, "token long, docs long").groupBy("token").agg(F.sum("docs").alias("docs"))
+    found = np.zeros(size, dtype=np.int64)
+    for row in counts.toLocalIterator():
+        found[row["token"]] = row["docs"]
+    return found
+
+
+def draws(frequencies: np.ndarray, docs: int, seed: int = 0) -> np.ndarray:
+    """A random number per token id, small ones likelier for rare tokens that several documents share.
+
+    The token with a document's smallest number is then a draw weighted by rarity, and two documents draw the same one
+    the more likely, the more of their rare tokens they share.
+    """
+    weight = np.log((docs + 1) / np.maximum(frequencies, 1))
+    chance = np.random.default_rng(seed).exponential(size=len(frequencies))
+    return np.where(frequencies > 1, chance / np.maximum(weight, 1e-9), np.inf)
+
+
+def _places(order: np.ndarray, drawn: int = 4):
+    """Add to each document the ``drawn`` first of its tokens in ``order``, as bytes that sort alike."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = []
+            for ids in as_list(batch.column(1)):
+                own = np.unique(order[np.frombuffer(ids, dtype="<u4")])
+                places.append(own[:drawn].astype(">u4").tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places, pa.binary())], names=["id", "ids", "place"])
+    return run
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
                    window: int = 4096, end_id: int = 2, shard_tokens: int = 1 << 21) -> DataFrame:
     """Pack the tokens of all documents into sequences of ``window`` tokens, similar documents together.
@@ -169,15 +210,24 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     ``doc_tokens``, ``sequence_id`` and ``offset`` there, and ``ids`` (32-bit little-endian). Each
     token lies in exactly one piece.
 
-    Each task reads its documents into shards of about ``shard_tokens`` tokens, with an inverted
-    index each, so nothing is shuffled and memory is bounded by the shard. Neighbours come from the same
-    shard. Null and empty texts consist of ``end_id`` alone. Ids may be null or repeat, each row is
-    packed on its own. Other columns are ignored. ``window`` is a power of two.
+    Documents are first sorted by a few of their rare tokens, drawn so that similar documents draw the same. Those
+    that share them come to lie in one shard of about ``shard_tokens`` tokens, wherever they lay in the input. Each shard
+    has an inverted index of its own, which bounds memory, and a seed's neighbours come from its shard. The more
+    documents there are, the more of the drawn tokens decide. Copies of one text may fill many shards.
+
+    Null and empty texts consist of ``end_id`` alone. Ids may be null or repeat, each row is packed on its
+    own. Other columns are ignored. ``window`` is a power of two.
     """
     name = _shipped(docs, tokenizer_path)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer.of(SparkFiles.get(name))
+        for batch in slices(batches, 1000):
+            ids, starts = tokenizer.encode(batch.column(1), end_id)
+            own = [ids[a:b].tobytes() for a, b in itertools.pairwise(starts.tolist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.binary())], names=["id", "ids"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 33
         names, tokens, lengths, held = [], [], [], 0
 
@@ -200,17 +250,26 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                 part.clear()
 
         for batch in slices(batches, 1000):
-            ids, starts = tokenizer.encode(batch.column(1), end_id)
+            own = as_list(batch.column(1))
             names.append(batch.column(0))
-            tokens.append(ids)
-            lengths.append(np.diff(starts))
-            held += len(ids)
+            tokens.append(np.frombuffer(b"".join(own), dtype="<u4"))
+            lengths.append(np.fromiter(map(len, own), dtype=np.int64, count=len(own)) // 4)
+            held += len(tokens[-1])
             if held >= shard_tokens:
                 yield from packed()
         if names:
             yield from packed()
 
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
+    tokens = saved(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
+        encode, schema_of(docs, id_col, "ids binary")), "tokens")
+    size = max(end_id + 1, WordTokenizer.of(tokenizer_path).tokenizer.get_vocab_size())
+    order = np.empty(size, dtype=np.uint32)
+    order[np.argsort(draws(document_frequencies(tokens, size), tokens.count()), kind="stable")] = np.arange(size)
+    placed = tokens.mapInArrow(_places(order), schema_of(docs, id_col, "ids binary, place binary"))
+    # the running number splits many documents with the same place
+    sorted_docs = placed.withColumn("number", F.monotonically_increasing_id()).repartitionByRange(
+        "place", "number").sortWithinPartitions("place", "number")
+    return sorted_docs.select("id", "ids").mapInArrow(
         run, schema_of(docs, id_col, "start long, length long, doc_tokens long, sequence_id long, offset long, "
                                      "ids binary")).withColumnRenamed("id", id_col)
 

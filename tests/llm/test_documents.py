@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -174,6 +175,22 @@ def test_packing_keeps_every_token_once(docs, rows):
         assert [p["offset"] for p in own] == [0, *ends[:-1]] and ends[-1] <= 256 and ends[-1].bit_count() == 1
 
 
+def test_similar_documents_meet_wherever_they_lie(spark):
+    """Pairs share half of their words and lie far apart; shards hold 40 of the 800 documents."""
+    rng = np.random.default_rng(8)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = sorted(w[:-4] for w in Tokenizer.from_file(path).get_vocab() if w[:-4].isalpha() and w.endswith("</w>"))[::10]
+    pairs = [rng.choice(words, 60) for _ in range(400)]
+    texts = [" ".join(p if half == 0 else np.concatenate([p[:40], rng.choice(words, 20)])) for half in (0, 1) for p in pairs]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(7)
+    tokens = packing.WordTokenizer.of(path).encode(pa.array(texts), 2)[1][-1] // 20
+    found = collections.defaultdict(set)
+    for p in packing.pack_documents(docs, path, window=1024, shard_tokens=int(tokens)).collect():
+        found[p["doc_id"]].add(p["sequence_id"])
+    together = sum(bool(found[i] & found[i + 400]) for i in range(400)) / 400
+    assert together > 0.3  # by chance one in a hundred
+
+
 def test_byte_pairs_equal_the_library_and_come_back(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as lines:

@@ -19,7 +19,7 @@ from claimrisk.llm.storage import saved, schema_of
 from claimrisk.llm.words import as_list, slices, split_words
 
 #: Words whose ids a Python worker remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 600_000
 
 _WORD_END = b"\xff"
 _PRINTABLE = re.compile("[!-~]+").fullmatch
@@ -56,6 +56,11 @@ class WordTokenizer:
             cls._of_file[path] = cls(path)
         return cls._of_file[path]
 
+    @classmethod
+    def forget(cls) -> None:
+        """Free the worker's tokenizers and their words for a step that needs the memory itself."""
+        cls._of_file.clear()
+
     def _piece(self, piece: str) -> bytes:
         """The ids of a piece that isn't split any further, remembered as a word."""
         found = self.ids.get(piece)
@@ -162,13 +167,18 @@ def pack_shard(ids: np.ndarray, starts: np.ndarray, window: int) -> Iterator[Pie
             doc = -1
 
 
+def _stored(size: int) -> str:
+    """The type in which ids below ``size`` are stored and shuffled."""
+    return "<u2" if size <= 1 << 16 else "<u4"
+
+
 def document_frequencies(tokens: DataFrame, size: int) -> np.ndarray:
     """How many documents hold each of the ``size`` token ids; each task sends one row per id that it met."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(size, dtype=np.int64)
         for batch in batches:
             for ids in as_list(batch.column(0)):
-                found[np.unique(np.frombuffer(ids, dtype="<u4"))] += 1
+                found[np.unique(np.frombuffer(ids, dtype=_stored(size)))] += 1
         at = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], names=["token", "docs"])
 
@@ -196,7 +206,7 @@ def _places(order: np.ndarray, drawn: int = 4):
         for batch in batches:
             places = []
             for ids in as_list(batch.column(1)):
-                own = np.unique(order[np.frombuffer(ids, dtype="<u4")])
+                own = np.unique(order[np.frombuffer(ids, dtype=_stored(len(order)))])
                 places.append(own[:drawn].astype(">u4").tobytes())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places, pa.binary())], names=["id", "ids", "place"])
     return run
@@ -219,15 +229,18 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     own. Other columns are ignored. ``window`` is a power of two.
     """
     name = _shipped(docs, tokenizer_path)
+    size = max(end_id + 1, WordTokenizer.of(tokenizer_path).tokenizer.get_vocab_size())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer.of(SparkFiles.get(name))
         for batch in slices(batches, 1000):
             ids, starts = tokenizer.encode(batch.column(1), end_id)
+            ids = ids.astype(_stored(size))
             own = [ids[a:b].tobytes() for a, b in itertools.pairwise(starts.tolist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.binary())], names=["id", "ids"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        WordTokenizer.forget()
         sequence = TaskContext.get().partitionId() << 33
         names, tokens, lengths, held = [], [], [], 0
 
@@ -242,7 +255,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                 yield pa.RecordBatch.from_arrays(
                     [own.take(pa.array(doc)), pa.array(at), pa.array(n), pa.array(length[doc]),
                      pa.array(seq + sequence), pa.array(offset),
-                     pa.array([ids[a:a + k].tobytes() for a, k in zip(starts[doc] + at, n)], pa.binary())],
+                     pa.array([ids[a:a + k].astype("<u4").tobytes() for a, k in zip(starts[doc] + at, n)], pa.binary())],
                     names=["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             sequence += int(pieces[-1, 3]) + 1
             held = 0
@@ -252,8 +265,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         for batch in slices(batches, 1000):
             own = as_list(batch.column(1))
             names.append(batch.column(0))
-            tokens.append(np.frombuffer(b"".join(own), dtype="<u4"))
-            lengths.append(np.fromiter(map(len, own), dtype=np.int64, count=len(own)) // 4)
+            tokens.append(np.frombuffer(b"".join(own), dtype=_stored(size)))
+            lengths.append(np.fromiter(map(len, own), dtype=np.int64, count=len(own)) // tokens[-1].itemsize)
             held += len(tokens[-1])
             if held >= shard_tokens:
                 yield from packed()
@@ -262,7 +275,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
 
     tokens = saved(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
         encode, schema_of(docs, id_col, "ids binary")), "tokens")
-    size = max(end_id + 1, WordTokenizer.of(tokenizer_path).tokenizer.get_vocab_size())
     order = np.empty(size, dtype=np.uint32)
     order[np.argsort(draws(document_frequencies(tokens, size), tokens.count()), kind="stable")] = np.arange(size)
     placed = tokens.mapInArrow(_places(order), schema_of(docs, id_col, "ids binary, place binary"))

@@ -85,10 +85,9 @@ def _nearest(k: int):
                     ((candidates, "vector"), (queries, "query_vector")))
             for a in range(0, len(q), 256):
                 rough = q[a:a + 256] @ x.T
-                rough[own[a:a + 256, None] == ids] = -np.inf
                 last = np.partition(rough, -min(k, len(x)), axis=1)[:, -min(k, len(x))]
                 # products of matrices may differ in the last bit between equal vectors
-                row, at = np.nonzero((rough >= (last - 1e-9 * (1 + abs(last)))[:, None]) & (rough > -np.inf))
+                row, at = np.nonzero(rough >= (last - 1e-9 * (1 + abs(last)))[:, None])
                 score = (q[a + row] * x[at]).sum(axis=1)
                 order = np.lexsort((ids[at], -score, row))
                 row, at, score = row[order], at[order], score[order]
@@ -117,9 +116,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     than ``k`` is compared with all rows.
 
     Of equal vectors only the ``k`` + 1 smallest ids can ever be answers, so a frequent vector costs no more
-    than that. Large buckets are split over tasks. Vectors that are null, zero, or hold a null or
+    than that. Queries with equal vectors are searched once, for ``k`` + 1 rows, and each leaves itself out of
+    the common answer. Large buckets are split over tasks. Vectors that are null, zero, or hold a null or
     non-finite component take no part, nor do those whose length isn't the most common one, or rows with a
-    null id. Repeated ids count once per answer.
+    null id. Repeated ids count once per answer, and a repeated query searches by the smallest of its vectors.
     """
     spark = vectors.sparkSession
     v = F.col("vector")
@@ -137,27 +137,36 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
 
     copies = Window.partitionBy("vector").orderBy("id")
     rows = usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "vector")
+    wanted = k + 1  # a query finds itself as well
     kind = usable.schema["vector"].dataType.simpleString()
     shape = f"table int, bucket long, id long, vector {kind}"
     index = saved(rows.mapInArrow(_in_buckets(hashing, None), shape), "index")
     parts = index.groupBy("table", "bucket").agg(F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("parts"))
     split = index.join(parts.where("parts > 1"), ["table", "bucket"], "left").withColumn(
         "part", F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))).cast("int"))
-    queries = usable.where("is_query").select("id", "vector")
+    asking = usable.where("is_query").groupBy("id").agg(F.min("vector").alias("vector"))
+    queries = saved(asking.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector"), "queries")
     visits = queries.mapInArrow(_in_buckets(hashing, probes), shape).join(parts, ["table", "bucket"]).select(
         F.col("table").alias("t"), F.col("bucket").alias("b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("p"),
         F.col("id").alias("query_id"), F.col("vector").alias("query_vector"))
     answer = "query_id long, id long, score double"
     found = saved(_best(split.groupBy("table", "bucket", "part").cogroup(visits.groupBy("t", "b", "p")).applyInArrow(
-        _nearest(k), answer), k), "found")
+        _nearest(wanted), answer), wanted), "found")
 
-    enough = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    enough = found.where(F.col("rank") == wanted).select(F.col("query_id").alias("id"))
     short = queries.join(enough, "id", "left_anti")
     blocks = max(1, -(-index.where("table = 0").count() // BUCKET_ROWS))
     everywhere = short.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("p"),
                               F.col("id").alias("query_id"), F.col("vector").alias("query_vector"))
     all_rows = index.where("table = 0").withColumn("part", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    rest = saved(_best(all_rows.groupBy("part").cogroup(everywhere.groupBy("p")).applyInArrow(_nearest(k), answer), k), "rest")
+    rest = saved(_best(all_rows.groupBy("part").cogroup(everywhere.groupBy("p")).applyInArrow(
+        _nearest(wanted), answer), wanted), "rest")
     discard(index)
     kept = found.join(enough.withColumnRenamed("id", "query_id"), "query_id", "left_semi")
-    return kept.unionByName(rest).select("query_id", F.col("rank").cast("int").alias("rank"), "id", "score")
+    lists = (kept.unionByName(rest).groupBy(F.col("query_id").alias("id"))
+             .agg(F.sort_array(F.collect_list(F.struct("rank", F.col("id").alias("found"), "score"))).alias("answers")))
+    # One row per distinct vector meets all queries that have it; adaptive execution splits a frequent one.
+    others = F.slice(F.filter("answers", lambda x: x.found != F.col("query_id")), 1, k)
+    return (asking.withColumnRenamed("id", "query_id").join(queries.join(lists, "id").select("vector", "answers"), "vector")
+            .select("query_id", F.posexplode(others).alias("at", "answer"))
+            .select("query_id", (F.col("at") + 1).alias("rank"), F.col("answer.found").alias("id"), "answer.score"))

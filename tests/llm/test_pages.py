@@ -120,3 +120,17 @@ def test_self_closing_icons_and_broken_tags(spark):
     got = {r[0]: r[1] for r in extract_text(df, id_col="page_id").select("page_id", "text").collect()}
     assert time.time() - begun < 60
     assert got[0] == "Before. After the icon." and got[1] == "One. Two." and got[2].startswith("Start.")
+
+
+def test_queries_with_one_vector_share_an_answer_without_themselves(spark):
+    x = np.random.default_rng(8).normal(size=(600, 8))
+    x[100:500] = x[0]  # most queries have the same vector
+    df = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    got = nearest_neighbours(df, F.col("vec_id") % 2 == 0, k=5, probes=27).toPandas()
+    assert len(got) == 300 * 5
+    same = [0, *range(100, 500)]
+    for q in (0, 100, 102, 104, 106, 498):
+        if (x @ x[q]).max() == x[q] @ x[q]:
+            assert got[got.query_id == q].sort_values("rank")["id"].tolist() == [i for i in same if i != q][:5]
+    assert not (got.query_id == got["id"]).any()
+    assert sorted(got["rank"].unique()) == [1, 2, 3, 4, 5]

@@ -7,16 +7,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimrisk.llm.storage import schema_of
+from claimrisk.llm.storage import discard, saved, schema_of
 from claimrisk.llm.words import as_list, slices, split_words, with_text
 
 _MARKS = b".,;:!?\"'()[]%&*$#|<>-"
 #: Bytes of a word's beginning that count as features of their own, beside the whole word.
 PREFIXES = (4, 5, 6)
+#: A chi-square statistic that a feature without meaning exceeds with a chance of 0.1 %.
+TELLING = 10.8
 
 
 @dataclass
@@ -86,7 +89,27 @@ def _telling(row: np.ndarray, feature: np.ndarray, n_features: int, label: np.nd
     spread = np.maximum(expected * (1 - seen / max(n, 1)) * (1 - pos / max(n, 1)), 1e-9)
     score = np.where(seen >= 3, (np.abs(hits - expected) - 0.5).clip(0) ** 2 / spread, 0)
     best = np.argsort(-score, kind="stable")[:most]
-    return np.sort(best[score[best] > 10.8])  # 10.8: a chance of 0.1 % for a feature that says nothing
+    return np.sort(best[score[best] > TELLING])
+
+
+def _may_tell(rows: DataFrame, folds: int, columns: Sequence[str]) -> DataFrame:
+    """The features that ``_telling`` could pick in any training set: all rows, or all but one fold.
+
+    The statistics are summed up on the executors. The limit is a little lower here, so that rounding loses nothing.
+    """
+    sizes = rows.groupBy("fold").agg(F.count("*").alias("n"), *[F.count_if(F.col(c) > 0).alias(c) for c in columns]).collect()
+
+    def tells(column: str, left_out: int | None) -> Column:
+        used = F.lit(True) if left_out is None else F.col("fold") != left_out
+        n = max(1, sum(r["n"] for r in sizes if r["fold"] != left_out))
+        share = sum(r[column] for r in sizes if r["fold"] != left_out) / n
+        seen, hits = F.count_if(used), F.count_if(used & (F.col(column) > 0))
+        spread = F.greatest(seen * share * (1 - seen / n) * (1 - share), F.lit(1e-9))
+        return (seen >= 3) & (F.greatest(F.abs(hits - seen * share) - 0.5, F.lit(0.0)) ** 2 > 0.99 * TELLING * spread)
+
+    sets = [tells(c, k) for c in columns for k in (None, *range(folds))]
+    return (rows.select(F.explode("features").alias("feature"), "fold", *columns).groupBy("feature")
+            .agg(F.array(*sets).alias("tells")).where(F.exists("tells", lambda x: x)).select("feature"))
 
 
 def _fit(row: np.ndarray, feature: np.ndarray, n_features: int, extra: np.ndarray, label: np.ndarray,
@@ -134,10 +157,13 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_
 
     At most ``sample`` labelled rows take part, those with the smallest hashed ids. Rows with a null id or
     a null label, and texts that are null, are left out. Without labelled rows, nothing is toxic.
+
+    The executors choose the features that tell anything about a category. Only those reach the driver, not all
+    features of the texts, however long these are.
     """
-    known = labels.select(F.col(id_col).alias("id"), *[F.col(c).cast("double").alias(f"y{i}")
-                                                       for i, c in enumerate(categories)]).dropna()
-    chosen = known.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(sample)
+    labelled = labels.select(F.col(id_col).alias("id"), *[F.col(c).cast("double").alias(f"y{i}")
+                                                          for i, c in enumerate(categories)]).dropna()
+    chosen = labelled.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(sample)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).dropna()
     columns = [f"y{i}" for i in range(len(categories))]
 
@@ -149,16 +175,27 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_
                 [pa.ListArray.from_arrays(pa.array(ends), pa.array(feature.astype(np.int64))),
                  *batch.columns[1:]], names=["features", "fold", *columns])
 
-    rows = (texts.join(F.broadcast(chosen), "id")
-            .select("text", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(folds)).alias("fold"), *columns)
-            .mapInArrow(features, "features array<long>, fold long, " + ", ".join(f"{c} double" for c in columns))
-            .toArrow().combine_chunks())
-    lists = rows.column("features").combine_chunks()
-    lists = lists if isinstance(lists, pa.Array) else pa.concat_arrays(lists.chunks)
-    n = rows.num_rows
-    row = np.repeat(np.arange(n), np.diff(lists.offsets.to_numpy()))
-    hashes, feature = np.unique(lists.flatten().to_numpy().astype(np.uint64), return_inverse=True)
-    fold = rows.column("fold").to_numpy()
+    rows = saved(texts.join(F.broadcast(chosen), "id")
+                 .select("text", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(folds)).alias("fold"), *columns)
+                 .mapInArrow(features, "features array<long>, fold long, " + ", ".join(f"{c} double" for c in columns)), "labelled")
+    hashes = np.sort(_may_tell(rows, folds, columns).toArrow().column("feature").to_numpy().astype(np.uint64))
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(0)
+            own = lists.flatten().to_numpy().astype(np.uint64)
+            at = np.searchsorted(hashes, own)
+            kept = np.append(hashes, np.uint64(0))[at] == own  # 0 is no feature
+            ends = np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], np.cumsum(lists.value_lengths())])]
+            numbers = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(at[kept].astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([numbers, *batch.columns[1:]], names=batch.schema.names)
+
+    known = rows.mapInArrow(numbered, "features array<int>, fold long, " + ", ".join(f"{c} double" for c in columns)).toArrow()
+    discard(rows)
+    n, lists = known.num_rows, known.column("features")
+    row = np.repeat(np.arange(n, dtype=np.int32), pc.list_value_length(lists).to_numpy())
+    feature = pc.list_flatten(lists).to_numpy()
+    fold = known.column("fold").to_numpy()
     earlier, chain = np.zeros((n, 0)), []
 
     def trained(label: np.ndarray, use: np.ndarray):
@@ -172,7 +209,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_
         return picked, weights, of_earlier, bias, score
 
     for i, category in enumerate(categories):
-        label = (rows.column(f"y{i}").to_numpy() > 0).astype(float)
+        label = (known.column(f"y{i}").to_numpy() > 0).astype(float)
         unseen = np.zeros(n)
         for k in range(folds):
             unseen[fold == k] = trained(label, fold != k)[-1][fold == k]

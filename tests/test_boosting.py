@@ -1,11 +1,20 @@
 """Second-order boosting against sums by hand and a plain numpy booster. All rows are made up for the tests."""
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 
+from claimrisk.operators import boosting
 from claimrisk.operators.boosting import BoostedTrees, Growth, fit_boosted_trees
 
 
+@pytest.fixture(autouse=True)
+def shared_among_tasks(monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 3)
+
+
 def _gain(y, left, l2):
     g, h = 0.5 - y.astype(float), np.full(len(y), 0.25)
 
@@ -82,3 +91,22 @@ def test_one_class_and_missing_values(spark):
     df = spark.createDataFrame([(None, 1), (float("nan"), 1), (2.0, 1), (3.0, None)], "x double, y int")
     model, = fit_boosted_trees(df, ["x"], "y", [Growth(trees=2, least_rows=1)])
     assert (model.log_odds(np.array([[1.0], [np.nan]])) > 5).all()
+
+
+def test_tasks_share_the_rows_of_one_file_and_send_the_driver_only_splits(spark, monkeypatch):
+    x, y = _rows()
+    rows = [(*map(float, r), int(v)) for r, v in zip(x, y)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, y int").coalesce(1)
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        out = collect(rdd)
+        sizes.append(len(pickle.dumps(out)))
+        return out
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    spread, = fit_boosted_trees(df, ["a", "b", "c"], "y", [Growth(trees=6)])
+    assert len(sizes) >= 6 and max(sizes) < 16 * 500  # at most 16 nodes of a level are split
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 1000)
+    alone, = fit_boosted_trees(df.repartition(4), ["a", "b", "c"], "y", [Growth(trees=6)])
+    assert np.array_equal(spread.log_odds(x), alone.log_odds(x))

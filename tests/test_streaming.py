@@ -110,6 +110,16 @@ def test_incremental_matrix_survives_a_replayed_batch(spark, sf001):
     assert sorted(map(repr, again)) == sorted(map(repr, first))
 
 
+def test_what_the_incremental_matrix_keeps_is_in_proportion_to_its_claims(spark, sf01):
+    def size(folder: str) -> int:
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    src = _staged_copy(sf01, 1)
+    S.incremental_feature_matrix_upsert(spark, src).count()
+    claims = sum(size(os.path.join(src, f"{t}.parquet")) for t in S.CLAIM_TABLES.values())
+    assert size(P.T.stream_dir(spark, src)) < 2 * claims
+
+
 def test_provider_added_after_a_snapshot_is_listed(spark, sf001, monkeypatch):
     monkeypatch.setattr(S, "COMPACT_EVERY", 1)
     src = _staged_copy(sf001, 3)

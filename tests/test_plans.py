@@ -28,6 +28,14 @@ def test_claims_aggregate_before_the_master_join(spark, sf01):
     assert plan.index("Join") < plan.index("Aggregate")
 
 
+def test_patients_are_summed_in_hash_aggregates(spark, sf01):
+    pairs = P.provider_patient_pairs(spark, sf01)
+    benf = C.clean_beneficiaries(T.read_raw(spark, sf01, "beneficiaries"))
+    plan = _plan(FT.beneficiary_features(pairs, benf))
+    # Aggregates that keep objects fall back to sorting and spilling all patients.
+    assert "ObjectHashAggregate" not in plan and "mode(" not in plan
+
+
 def test_no_single_partition_window_in_metrics(spark, sf01):
     from claimrisk.operators import metrics as M
     df = spark.range(1000).selectExpr("cast(id % 97 as double) / 97 AS p",

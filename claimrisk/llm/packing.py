@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
-from struct import pack
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
@@ -18,19 +17,25 @@ from pyspark.sql import functions as F
 from claimrisk.llm.storage import saved, schema_of
 from claimrisk.llm.words import as_list, slices, split_words
 
-#: Words whose ids a Python worker remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 600_000
+#: Closes each piece of a word where the merges run; no printable character.
+_END = "\x7f"
+#: Words of printable ASCII and the letters of western European languages.
+_WESTERN = "^[!-~À-ÖØ-öø-ÿ]+$"
+#: How the tokenizer splits such a word in lower case.
+_PIECES = "('s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+)"
 
-_WORD_END = b"\xff"
-_PRINTABLE = re.compile("[!-~]+").fullmatch
-#: How the tokenizer splits a lower-case ASCII word.
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
+
+def _byte_characters() -> dict[str, int]:
+    """Which byte each character of a byte-level token stands for."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = sorted(set(range(256)) - set(shown))
+    return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
 class WordTokenizer:
-    """Token ids of whole texts, by encoding each distinct word once.
+    """Token ids of whole texts, by encoding each distinct word of a batch once.
 
-    Right for tokenizers that never join text across white space and fold case.
+    Right for byte-level tokenizers that never join text across white space and fold case.
     """
 
     _of_file: dict[str, WordTokenizer] = {}
@@ -40,58 +45,57 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.ids: dict[str, bytes] = {}
-        # The same merges for printable ASCII in a faster library. The end of a word is a byte of its own
+        # The same merges for common words in a faster library. The end of a word is a character of its own
         # there, and its letter's rank comes before all merges, as ids follow the order of merges.
-        ranks = {token.removesuffix("</w>").encode() + _WORD_END * (token.endswith("</w>") and token != "</w>"): rank
-                 for token, rank in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.isascii()}
-        ranks.setdefault(_WORD_END, len(ranks) + self.tokenizer.get_vocab_size())
-        self.merge = tiktoken.Encoding("words", pat_str=".+", mergeable_ranks=ranks,
-                                       special_tokens={})._encode_single_piece
+        byte_of, end, ranks = _byte_characters(), _END.encode(), {}
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        for token, rank in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            text = token.removesuffix("</w>") or token
+            if all(c in byte_of for c in text) and end[0] not in (own := bytes(map(byte_of.get, text))):
+                ranks[own + end * (text != token)] = rank
+                self.closes[rank] = text != token
+        ranks[end] = len(self.closes)
+        self.merges = tiktoken.Encoding("words", pat_str=f"[^{_END}]+{_END}", mergeable_ranks=ranks, special_tokens={})
 
     @classmethod
     def of(cls, path: str) -> WordTokenizer:
-        """The worker's tokenizer for this file, which keeps its words from task to task."""
+        """The worker's tokenizer for this file, loaded once."""
         if path not in cls._of_file:
             cls._of_file[path] = cls(path)
         return cls._of_file[path]
 
     @classmethod
     def forget(cls) -> None:
-        """Free the worker's tokenizers and their words for a step that needs the memory itself."""
+        """Free the worker's tokenizers for a step that needs the memory itself."""
         cls._of_file.clear()
 
-    def _piece(self, piece: str) -> bytes:
-        """The ids of a piece that isn't split any further, remembered as a word."""
-        found = self.ids.get(piece)
-        if found is None:
-            ids = self.merge(piece.encode() + _WORD_END)
-            found = self.ids[piece] = pack(f"<{len(ids)}I", *ids)
-        return found
+    def _encode_words(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words one after another, in any order, with each word's first place and number of ids."""
+        western = pc.match_substring_regex(vocabulary, _WESTERN)
+        pieces = pc.replace_substring_regex(pc.utf8_lower(vocabulary.filter(western)), _PIECES, rf"\1{_END}")
+        ids = np.array(self.merges.encode_ordinary("".join(as_list(pieces))), dtype=np.uint32)
+        last = np.cumsum(pc.count_substring(pieces, _END).to_numpy(zero_copy_only=False)) - 1
+        ends = np.flatnonzero(self.closes[ids])[last] + 1
+        other = [e.ids for e in self.tokenizer.encode_batch_fast(
+            as_list(vocabulary.filter(pc.invert(western))), add_special_tokens=False)]
+        length, own = np.empty(len(vocabulary), dtype=np.int64), western.to_numpy(zero_copy_only=False)
+        length[own], length[~own] = np.diff(ends, prepend=0), [len(found) for found in other]
+        first = np.empty_like(length)
+        for part in (own, ~own):
+            first[part] = np.cumsum(length[part]) - length[part]
+        first[~own] += len(ids)
+        return np.concatenate([ids, np.fromiter(itertools.chain(*other), dtype=np.uint32)]), first, length
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, each text closed by ``end_id``, and where each text starts."""
         words = split_words(texts, lower=True)
-        vocabulary = as_list(words.vocabulary)
-        if len(self.ids) > REMEMBERED_WORDS:
-            self.ids.clear()
-        other = []
-        for word in [w for w in vocabulary if w not in self.ids]:
-            if _PRINTABLE(word):
-                self.ids[word] = self._piece(word) if word.isalpha() else b"".join(map(self._piece, _PIECES(word)))
-            else:
-                other.append(word)
-        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self.ids[word] = pack(f"<{len(found.ids)}I", *found.ids)
-        parts = [self.ids[w] for w in vocabulary]
-        parts.append(np.array([end_id], dtype="<u4").tobytes())
-        length = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // 4
-        first = np.cumsum(length) - length
+        known, first, length = self._encode_words(words.vocabulary)
+        known, first, length = np.append(known, np.uint32(end_id)), np.append(first, len(known)), np.append(length, 1)
         # the end is one more word after each text's own
-        codes = np.insert(words.codes, words.starts[1:], len(vocabulary))
-        n, at = length[codes], first[codes]
+        codes = np.insert(words.codes, words.starts[1:], len(words.vocabulary))
+        n = length[codes]
         offset = np.cumsum(n) - n
-        ids = np.frombuffer(b"".join(parts), dtype="<u4")[np.repeat(at - offset, n) + np.arange(n.sum())]
+        ids = known[np.repeat(first[codes] - offset, n) + np.arange(n.sum())]
         text_starts = np.append(offset, n.sum())[words.starts + np.arange(len(words.starts))]
         return ids, text_starts
 

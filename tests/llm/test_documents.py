@@ -4,6 +4,7 @@ import collections
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -175,6 +176,23 @@ def test_packing_keeps_every_token_once(docs, rows):
         assert [p["offset"] for p in own] == [0, *ends[:-1]] and ends[-1] <= 256 and ends[-1].bit_count() == 1
 
 
+def test_word_tokenizer_keeps_no_words_and_equals_the_library():
+    # made-up words, each of them new
+    rng = np.random.default_rng(5)
+    letters = np.array(list("abcdeSTDé'ßÀŽ,.57×漢\u0301\x7f"))
+    tokenizer = packing.WordTokenizer.of(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tracemalloc.start()
+    for _ in range(20):
+        texts = [" ".join("".join(rng.choice(letters, 12)) for _ in range(100)) for _ in range(20)]
+        ids, starts = tokenizer.encode(pa.array(texts), 2)
+    library = tokenizer.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert ids.tolist() == [i for own in library for i in [*own.ids, 2]] and starts[1] == len(library[0].ids) + 1
+    del texts, ids, starts, library
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 1_000_000
+
+
 def test_similar_documents_meet_wherever_they_lie(spark):
     """Pairs share half of their words and lie far apart; shards hold 40 of the 800 documents."""
     rng = np.random.default_rng(8)

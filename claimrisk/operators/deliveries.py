@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimrisk.functions.columns import row_identity
+
 
 def delivery_changes(old: DataFrame, new: DataFrame, key: str, amount: str) -> DataFrame:
     """(key, change, rows_added, rows_removed, amount_change) for each key whose rows differ.
@@ -14,11 +16,12 @@ def delivery_changes(old: DataFrame, new: DataFrame, key: str, amount: str) -> D
     a key that only one delivery has, else ``changed``. ``amount_change`` is the new sum of ``amount`` minus the old one.
     """
     columns = new.columns
-    both = old.select(*columns, F.lit(1).alias("_old"), F.lit(0).alias("_new")).union(
-        new.select(*columns, F.lit(0), F.lit(1)))
-    counts = both.groupBy(*columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
-    more = F.col("_new") - F.col("_old")
-    value = F.coalesce(F.nanvl(F.col(amount).cast("double"), F.lit(None)), F.lit(0.0))
+    value = F.coalesce(F.nanvl(F.col(amount).cast("double"), F.lit(None)), F.lit(0.0)).alias("_value")
+    both = old.select(*columns).withColumn("_is_new", F.lit(False)).union(new.withColumn("_is_new", F.lit(True)))
+    rows = both.select(key, value, *row_identity(both.drop("_is_new")), "_is_new")
+    counts = rows.groupBy(*rows.columns[:-1]).agg(
+        F.count_if(~F.col("_is_new")).alias("_old"), F.count_if("_is_new").alias("_new"))
+    more, value = F.col("_new") - F.col("_old"), F.col("_value")
     per_key = counts.groupBy(key).agg(
         F.sum("_old").alias("_old"), F.sum("_new").alias("_new"), F.sum(F.greatest(more, F.lit(0))).alias("rows_added"),
         F.sum(F.greatest(-more, F.lit(0))).alias("rows_removed"), F.sum(value * more).alias("amount_change"))

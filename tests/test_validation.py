@@ -167,3 +167,9 @@ def test_rows_are_compared_by_hashes_that_tell_nulls_apart(spark):
     for out in (shapes, changes):
         shuffles = _plan_lines(out, "hashpartitioning")
         assert shuffles and not any("note" in line for line in shuffles)
+
+
+def test_subtotals_do_not_multiply_patients(spark, odd):
+    """Levels repeat rows of sums only, not a row per patient."""
+    repeated = _plan_lines(I.claim_totals_with_subtotals(spark, odd), "Expand")
+    assert repeated and not any("BeneID" in line for line in repeated)

@@ -2,6 +2,7 @@
 
 from claimrisk.operators import clean as C
 from claimrisk.operators import features as FT
+from claimrisk.operators import partials as PP
 from claimrisk.plans import preparation as P
 from claimrisk.sources import tables as T
 
@@ -36,6 +37,17 @@ def test_patients_are_summed_in_hash_aggregates(spark, sf01):
     assert "ObjectHashAggregate" not in plan and "mode(" not in plan
 
 
+def test_patients_and_provider_features_stay_on_the_executors(spark, sf01):
+    pairs = P.provider_patient_pairs(spark, sf01)
+    benf = C.clean_beneficiaries(T.read_raw(spark, sf01, "beneficiaries"))
+    features = P.provider_features(spark, sf01)
+    matrix = FT.matrix_from_provider_features(P.load_providers(spark, sf01), features)
+    ids = pairs.selectExpr("Provider", f"'{PP.PATIENTS}' AS item", "BeneID AS id")
+    # A broadcast passes through Spark's driver, and these tables grow with the claims.
+    for df in (FT.beneficiary_features(pairs, benf), matrix, PP.id_partials(ids, benf)):
+        assert "BroadcastExchange" not in _plan(df)
+
+
 def test_no_single_partition_window_in_metrics(spark, sf01):
     from claimrisk.operators import metrics as M
     df = spark.range(1000).selectExpr("cast(id % 97 as double) / 97 AS p",

@@ -1,9 +1,12 @@
 """Physical plans: the matrix stays on the JVM, scans are pruned, nothing sorts globally."""
 
+from datetime import date
+
 from claimrisk.operators import clean as C
 from claimrisk.operators import features as FT
 from claimrisk.operators import partials as PP
 from claimrisk.plans import preparation as P
+from claimrisk.plans.validation import _known_by_month
 from claimrisk.sources import tables as T
 
 
@@ -48,6 +51,14 @@ def test_patients_and_provider_features_stay_on_the_executors(spark, sf01):
         assert "BroadcastExchange" not in _plan(df)
 
 
+def test_sums_are_repeated_for_later_months_without_a_shuffle(spark, sf01):
+    providers = P.load_providers(spark, sf01).select("Provider").distinct()
+    months = [date(2008, 12, 1), date(2009, 1, 1), date(2009, 2, 1)]
+    plan = _plan(_known_by_month(spark, sf01, providers, months))
+    assert "hashpartitioning(Provider" in plan
+    assert "hashpartitioning(month" not in plan
+
+
 def test_no_single_partition_window_in_metrics(spark, sf01):
     from claimrisk.operators import metrics as M
     df = spark.range(1000).selectExpr("cast(id % 97 as double) / 97 AS p",

@@ -18,6 +18,9 @@ _NONE = np.uint64(2**64 - 1)
 #: Buckets of three bands that a document enters in each later round, per band.
 BUCKETS_PER_BAND = 1
 
+#: A round that links at most one in so many documents is the last one.
+DOCUMENTS_PER_LINK = 100
+
 
 def one_permutation_signatures(row: np.ndarray, key: np.ndarray, n_rows: int, bins: int) -> np.ndarray:
     """The smallest hash in each of ``bins`` ranges of one permutation, per row.
@@ -198,7 +201,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     - Representatives meet in banded buckets. In each bucket that holds several components, one
       member is the hub, and only pairs of the hub with members of other components are
       compared, on full sets. A bucket of n rows so gives less than n pairs.
-    - Rounds with other hubs and narrower buckets follow, until one finds no new link. They join most
+    - Rounds with other hubs and narrower buckets follow, until one finds few new links. They join most
       members that resemble each other but not the hub.
     - Where bands still hold several components, all pairs between these that can reach ``percent`` are
       compared, so no link depends on the choice of hubs. Their number is small unless a large family lies
@@ -227,6 +230,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _shingle_sets(width), "id long, shingles array<long>"), "sets")
 
     labels = saved(ids.select("id", F.col("id").alias("component")), "labels")
+    size = ids.count()
     tested = None
     turn = 0
     while True:
@@ -247,11 +251,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = saved(pairs, "pairs")
         links = saved(_confirmed(pairs, sets, percent).distinct(), "confirmed")
-        if turn and links.isEmpty():
-            break
+        found = links.count()
         labels = _joined(labels, links)
         seen = pairs.select("a", "b")
         tested = seen if tested is None else tested.union(seen)
+        # The comparison of all remaining pairs finds the last links for less than more rounds would cost.
+        if turn and found * DOCUMENTS_PER_LINK <= size:
+            break
         turn += 1
     rest = saved(_unsettled(members.join(labels, "id"), bands), "rest")
     if not rest.isEmpty():

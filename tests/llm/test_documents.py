@@ -258,3 +258,24 @@ def test_repeated_ids_give_one_row_per_row(spark):
     got = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(r["doc_id"] for r in got) == [1, 1, 2, 3, 4]
     assert all(r["component_id"] == (4 if r["doc_id"] == 4 else 1) for r in got)
+
+
+def test_near_duplicate_rounds_end_once_they_link_few(spark, monkeypatch):
+    """120 invented texts in families of six that stay candidates, of which each round links a single pair."""
+    rng = random.Random(3)
+    rows = []
+    for family in range(20):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(100)]
+        rows += [(6 * family + k, " ".join(words[:98] + [f"v{k}", f"u{k}"])) for k in range(6)]
+    rounds, real = [], neardup._buckets
+
+    def counted(members, bands, turn):
+        rounds.append(turn)
+        assert turn < 2, "each round repeats all candidates"
+        return real(members, bands, turn)
+
+    monkeypatch.setattr(neardup, "_buckets", counted)
+    monkeypatch.setattr(neardup, "_confirmed", lambda pairs, sets, percent: pairs.select(
+        F.col("component_a").alias("a"), F.col("component_b").alias("b")).limit(1))
+    neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=2)
+    assert 1 in rounds

@@ -64,6 +64,18 @@ def test_provider_totals_daily_volume_and_bursts(spark, request, scale):
     same_rows(S.stream_provider_claim_bursts(spark, src), src, R.CLAIM_BURSTS_SQL)
 
 
+def test_late_claims_join_bursts_without_state_per_day(spark, sf001):
+    src = _staged_copy(sf001, 3)
+    held = tempfile.mkdtemp(prefix="held-")
+    folder = os.path.join(src, "outpatient_claims.parquet")
+    late = sorted(os.listdir(folder))[0]
+    shutil.move(os.path.join(folder, late), held)
+    S.stream_provider_claim_bursts(spark, src)
+    shutil.move(os.path.join(held, late), folder)
+    same_rows(S.stream_provider_claim_bursts(spark, src), src, R.CLAIM_BURSTS_SQL)
+    assert not os.path.exists(os.path.join(P.T.stream_dir(spark, src), "_checkpoints", "claim_bursts", "state"))
+
+
 def test_replayed_batch_is_idempotent(spark, sf001):
     src = _staged_copy(sf001, 3)
     S.stream_provider_claim_totals(spark, src)
